@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwise.operators import distribution, relationships
+from tabwise.operators import distribution, neighbors, relationships, scaling
 from tabwise.operators.encoding import dummies, recode
 from tabwise.plans.credit import class_balance, share_of_values
 from tabwise.sources.campaign_lines import N_FIELDS, parse_contacts, record_text, split_fields, typed_columns
@@ -155,3 +155,51 @@ SELECT (CASE f[21] WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END)::INT AS subscribed, c
 FROM (SELECT DISTINCT array_to_string(f, ';') AS record, f FROM {_FIELDS_SQL} WHERE len(f) = 21)
 GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------- neighbours
+
+def neighbour_points(table: DataFrame) -> DataFrame:
+    """(record, subscribed, features): standardised numeric fields of rows with no null among them."""
+    complete = table.filter(F.greatest(*[F.col(c).isNull().cast("int") for c in NUMERIC_COLUMNS]) == 0)
+    scaler = scaling.fit_standardizer(complete, NUMERIC_COLUMNS)
+    return scaler.to_array(complete, keep=["record", LABEL])
+
+
+def campaign_nearest_neighbours(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Exact five nearest other contacts of every contact (Euclidean, ties by record)."""
+    pts = neighbour_points(campaign_feature_table(spark, base))
+    nn = neighbors.knn_join(pts, pts, k, id_col="record", exclude_self=True, exact=True)
+    return nn.select("record", "rank", "neighbour", "distance")
+
+
+def campaign_neighbours_approx(spark: SparkSession, base: str, k: int = 5, probes: int = 3) -> DataFrame:
+    """Approximate five nearest contacts: each cell is compared with its nearest few cells only."""
+    pts = neighbour_points(campaign_feature_table(spark, base))
+    nn = neighbors.knn_join(pts, pts, k, id_col="record", exclude_self=True, exact=False, probes=probes)
+    return nn.select("record", "rank", "neighbour", "distance")
+
+
+def campaign_knn_scores(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Leave-one-out k-nearest-neighbour subscription score of every labelled contact."""
+    pts = neighbour_points(campaign_feature_table(spark, base)).filter(F.col(LABEL).isNotNull())
+    nn = neighbors.knn_join(pts, pts, k, id_col="record", exclude_self=True, exact=True)
+    labels = pts.select(F.col("record").alias("neighbour"), F.col(LABEL).alias("_nl"))
+    votes = (nn.join(labels, "neighbour")
+             .groupBy("record").agg(F.avg(F.col("_nl").cast("double")).alias("score")))
+    return (pts.select("record", LABEL).join(votes, "record", "left")
+            .select("record", LABEL, "score",
+                    F.when(F.col("score") > 0.5, 1).otherwise(0).cast("int").alias("prediction")))
+
+
+def campaign_pca_variance(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
+    """Share of variance of each of the first k principal components of the standardised features."""
+    table = campaign_feature_table(spark, base)
+    complete = table.filter(F.greatest(*[F.col(c).isNull().cast("int") for c in NUMERIC_COLUMNS]) == 0)
+    scaler = scaling.fit_standardizer(complete, FEATURE_COLUMNS)
+    proj = scaling.fit_projection(scaler.to_array(complete), k)
+    rows, cum = [], 0.0
+    for i, v in enumerate(proj.explained):
+        cum += v
+        rows.append((i + 1, float(v), cum))
+    return spark.createDataFrame(rows, "component int, variance_ratio double, cumulative double")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwise.functions.numeric import days_to_years
-from tabwise.operators import distribution, profile, relationships
+from tabwise.operators import distribution, profile, relationships, sampling
 from tabwise.operators.encoding import dummies, dummy, recode
 from tabwise.operators.latest import latest_by
 from tabwise.sources.tables import read_table
@@ -349,3 +349,26 @@ SELECT id, amt_income_total,
 FROM cur, q
 WHERE amt_income_total < q1 - 1.5 * (q3 - q1) OR amt_income_total > q3 + 1.5 * (q3 - q1)
 """
+
+
+# ---------------------------------------------------------------- sampling of labelled ids
+
+def labelled_ids(spark: SparkSession, base: str) -> DataFrame:
+    """(id, target) of the credit feature table."""
+    return credit_feature_table(spark, base).select("id", "target")
+
+
+def credit_undersample(spark: SparkSession, base: str, n: int = 5000, seed: int = 42) -> DataFrame:
+    """All class-1 ids plus exactly min(n, count) class-0 ids chosen by seeded hash order."""
+    return sampling.undersample(labelled_ids(spark, base), "target", 0, n, ["id"], seed).select("id", "target")
+
+
+def credit_stratified_split(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Labelled ids split 80/20 with class proportions kept."""
+    return sampling.stratified_split(labelled_ids(spark, base), "target", ["id"], 0.2, seed).select(
+        "id", "target", "split")
+
+
+def credit_folds(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Labelled ids in five stratified folds."""
+    return sampling.assign_folds(labelled_ids(spark, base), ["id"], 5, "target", seed).select("id", "target", "fold")

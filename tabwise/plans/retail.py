@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabwise.functions import dates
 from tabwise.functions.numeric import round_half_even
-from tabwise.operators import distribution, profile, relationships
+from tabwise.operators import curves, distribution, profile, relationships, sampling
 from tabwise.operators.encoding import dummies
 from tabwise.operators.latest import latest_by
 from tabwise.sources.tables import read_table
@@ -488,3 +488,37 @@ SELECT 'month', monthname(week), month(week)::INT, avg(weekly_sales), count(*)::
 UNION ALL
 SELECT 'weekday', dayname(week), isodow(week)::INT, avg(weekly_sales), count(*)::BIGINT FROM s GROUP BY 2, 3
 """
+
+
+# ---------------------------------------------------------------- markdown as a ranking score
+
+def holiday_markdown_scores(table: DataFrame) -> DataFrame:
+    """Holiday-week rows with score = total markdown and label = above-mean sales."""
+    score = sum((F.col(c) for c in MARKDOWNS[1:]), F.col(MARKDOWNS[0]))
+    return table.filter(F.col("is_holiday") == 1).select(score.alias("score"), F.col("sales_status").alias("label"))
+
+
+def _markdown_counts(spark: SparkSession, base: str) -> DataFrame:
+    return curves.score_counts(holiday_markdown_scores(retail_feature_table(spark, base)), "score", "label")
+
+
+def markdown_score_roc_curve(spark: SparkSession, base: str) -> DataFrame:
+    """ROC curve of total markdown as a score for above-mean holiday sales."""
+    return curves.roc_points(_markdown_counts(spark, base))
+
+
+def markdown_score_pr_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Precision-recall curve of total markdown as a score for above-mean holiday sales."""
+    return curves.pr_points(_markdown_counts(spark, base))
+
+
+def markdown_score_summary(spark: SparkSession, base: str) -> DataFrame:
+    """ROC area, average precision and trapezoid PR area of total markdown as a score."""
+    return curves.curve_areas(_markdown_counts(spark, base))
+
+
+def sales_random_split(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Every retail feature-table row assigned to 'train' or 'test' (exactly ceil(0.2·n) test)."""
+    keys = ["store", "dept", "date"]
+    table = retail_feature_table(spark, base).select(*keys)
+    return sampling.random_split(table, keys, 0.2, seed).select(*keys, "split")

@@ -56,3 +56,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path below the shared checkpoint folder for intermediate tables."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+_SHIPPED_KEY = "spark.tabwise.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tabwise`` importable by Python workers, as ``--py-files`` would.
+
+    Operators that run numpy code inside tasks (Arrow batches in
+    ``mapInPandas`` / ``applyInPandas``) refer to functions of this package.
+    When the package is installed on the executors this is harmless; when it
+    is not, a zip of it is added to the session once.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import shutil
+
+    import tabwise
+
+    pkg_dir = os.path.dirname(os.path.abspath(tabwise.__file__))
+    out_dir = tempfile.mkdtemp(prefix="tabwise-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "tabwise"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="tabwise")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")
