@@ -38,3 +38,21 @@ def weekday_name(d: Column) -> Column:
 def weekday_number(d: Column) -> Column:
     """Monday = 1 .. Sunday = 7."""
     return (F.weekday(d) + 1).cast("int")
+
+
+def holiday_week(friday: Column) -> Column:
+    """True when the week ending on this Friday (Saturday .. Friday) holds a sales holiday.
+
+    Holidays: Super Bowl (first Sunday of February), Labor Day (first Monday
+    of September), Thanksgiving (fourth Thursday of November) and Christmas
+    (25 December).
+    """
+    sunday, monday, thursday = F.date_sub(friday, 5), F.date_sub(friday, 4), F.date_sub(friday, 1)
+    saturday = F.date_sub(friday, 6)
+    super_bowl = (F.month(sunday) == 2) & (F.dayofmonth(sunday) <= 7)
+    labor_day = (F.month(monday) == 9) & (F.dayofmonth(monday) <= 7)
+    thanksgiving = (F.month(thursday) == 11) & F.dayofmonth(thursday).between(22, 28)
+    xmas_a = F.make_date(F.year(saturday), F.lit(12), F.lit(25))
+    xmas_b = F.make_date(F.year(friday), F.lit(12), F.lit(25))
+    christmas = xmas_a.between(saturday, friday) | xmas_b.between(saturday, friday)
+    return super_bowl | labor_day | thanksgiving | christmas

@@ -522,3 +522,64 @@ def sales_random_split(spark: SparkSession, base: str, seed: int = 42) -> DataFr
     keys = ["store", "dept", "date"]
     table = retail_feature_table(spark, base).select(*keys)
     return sampling.random_split(table, keys, 0.2, seed).select(*keys, "split")
+
+
+# ---------------------------------------------------------------- forecast and markdown response
+
+def weekly_sales_forecast(spark: SparkSession, base: str, horizon: int = 52) -> DataFrame:
+    """Next-year weekly sales for every (store, dept) series from a level-plus-season model.
+
+    The model is fitted with two aggregates over current sales: each series'
+    mean level, and, per department and week of the year, the mean deviation
+    of its series from their levels (pooled over stores, so a series with a
+    short history still gets a seasonal shape).  A forecast is level plus the
+    seasonal deviation of its department and week (0 when unseen).  The
+    horizon starts the Friday after the last week in the data.
+    """
+    s = _sales(spark, base)
+    levels = s.groupBy("store", "dept").agg(F.avg("weekly_sales").alias("level"))
+    dev = (s.join(levels, ["store", "dept"])
+           .groupBy("dept", F.weekofyear("week").alias("woy"))
+           .agg(F.avg(F.col("weekly_sales") - F.col("level")).alias("season")))
+    last = s.agg(F.max("week").alias("w")).first()["w"]
+    start = F.date_add(F.lit(last), 7)
+    future = levels.select("store", "dept", "level",
+                           F.explode(F.sequence(start, F.date_add(start, 7 * (horizon - 1)),
+                                                F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    out = (future.withColumn("woy", F.weekofyear("week"))
+           .join(dev, ["dept", "woy"], "left")
+           .select("store", "dept", "week", dates.holiday_week(F.col("week")).alias("is_holiday"),
+                   (F.col("level") + F.coalesce(F.col("season"), F.lit(0.0))).alias("predicted_sales")))
+    return out
+
+
+def department_markdown_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Per department, how holiday-week sales move with total markdown.
+
+    Over holiday-week rows of the feature table, an ordinary least-squares
+    line of weekly sales on total markdown per department: slope (sales per
+    markdown dollar), its standard error and t ratio, r², and the mean sales
+    of weeks above and below the department's median markdown.  Departments
+    are ranked by slope; with fewer than three rows or no markdown spread the
+    line is null.
+    """
+    table = retail_feature_table(spark, base).filter(F.col("is_holiday") == 1)
+    md = sum((F.col(c) for c in MARKDOWNS[1:]), F.col(MARKDOWNS[0]))
+    rows = table.select("dept", md.alias("markdown"), "weekly_sales")
+    x, y = F.col("markdown"), F.col("weekly_sales")
+    med = rows.groupBy("dept").agg(F.median("markdown").alias("_med"))
+    agg = (rows.join(med, "dept").groupBy("dept").agg(
+        F.regr_count(y, x).alias("n"), F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"),
+        F.regr_sxy(y, x).alias("sxy"),
+        F.avg(F.when(x > F.col("_med"), y)).alias("mean_sales_high_markdown"),
+        F.avg(F.when(x <= F.col("_med"), y)).alias("mean_sales_low_markdown")))
+    n, sxx, syy, sxy = F.col("n").cast("double"), F.col("sxx"), F.col("syy"), F.col("sxy")
+    ok = (n >= 3) & (sxx > 0)
+    slope = F.when(ok, sxy / sxx)
+    se = F.when(ok, F.sqrt(F.greatest(syy - sxy * sxy / sxx, F.lit(0.0)) / (n - 2) / sxx))
+    out = agg.select("dept", F.col("n").cast("bigint"), slope.alias("slope"), se.alias("slope_se"),
+                     F.try_divide(slope, se).alias("t_stat"),
+                     F.when(ok & (syy > 0), sxy * sxy / (sxx * syy)).alias("r2"),
+                     "mean_sales_high_markdown", "mean_sales_low_markdown")
+    rank = F.row_number().over(Window.orderBy(F.col("slope").desc_nulls_last(), F.col("dept")))
+    return out.withColumn("rank", rank.cast("int"))
