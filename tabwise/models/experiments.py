@@ -8,6 +8,7 @@ and the test rows are never resampled.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -154,22 +155,34 @@ def project_frame(frame: ModelFrame, k: int = 10) -> ModelFrame:
     return ModelFrame(tr, te, tuple(f"pc{i + 1}" for i in range(len(proj.components))))
 
 
-def run_treatment(frame: ModelFrame, treatment: str, grids: dict[str, list[Candidate]]) -> list[dict]:
-    """Tune each model on training folds (oversampling inside folds for SMOTE), refit, score test rows."""
+def run_treatment(frame: ModelFrame, treatment: str, grids: dict[str, list[Candidate]],
+                  parallelism: int = 8) -> list[dict]:
+    """Tune each model on training folds (oversampling inside folds for SMOTE), refit, score test rows.
+
+    All candidates of all models share one pool of concurrent fits, so quick
+    models fill the gaps left by slow ones.
+    """
     resample = oversample if "smote" in treatment else None
     full_train = oversample(frame.train).checkpoint() if resample else frame.train
     n_train = full_train.count()
     n_test = frame.test.count()
-    out = []
-    for model, cands in grids.items():
-        res = grid_search(frame.train, cands, resample=resample)
-        top = best(res)
-        chosen = cands[top["index"]]
-        scored = score_model(chosen, full_train, frame.test)
-        row = {"treatment": treatment, "model": model, "best_params": chosen.label(),
-               "cv_accuracy": top["mean_accuracy"], **holdout_metrics(scored), "n_train": n_train, "n_test": n_test}
-        out.append(row)
-    return out
+    everything = [c for cands in grids.values() for c in cands]
+    results = grid_search(frame.train, everything, resample=resample, parallelism=parallelism)
+    chosen = {}
+    for model in grids:
+        mine = [r for r in results if r["model"] == model]
+        top = min(mine, key=lambda r: (-r["mean_accuracy"], r["order"]))
+        chosen[model] = (everything[top["index"]], top)
+
+    def refit(model: str) -> dict:
+        cand, top = chosen[model]
+        scored = score_model(cand, full_train, frame.test).checkpoint()
+        return {"treatment": treatment, "model": model, "best_params": cand.label(),
+                "cv_accuracy": top["mean_accuracy"], **holdout_metrics(scored), "n_train": n_train,
+                "n_test": n_test}
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(grids)))) as pool:
+        return list(pool.map(refit, list(grids)))
 
 
 EXPERIMENT_SCHEMA = ("treatment string, model string, best_params string, cv_accuracy double, test_accuracy double, "
@@ -183,11 +196,15 @@ def experiment_table(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame([tuple(r[c] for c in EXPERIMENT_COLUMNS) for r in rows], EXPERIMENT_SCHEMA)
 
 
-def tuned_models(frame: ModelFrame) -> dict[str, Candidate]:
-    """Best candidate per model on the plain training rows (compact grids)."""
+def tuned_models(frame: ModelFrame, grids: dict[str, list[Candidate]] | None = None) -> dict[str, Candidate]:
+    """Best candidate per model on the plain training rows (compact grids by default)."""
+    grids = grids or compact_candidates()
+    everything = [c for cands in grids.values() for c in cands]
+    results = grid_search(frame.train, everything)
     out = {}
-    for model, cands in compact_candidates().items():
-        out[model] = cands[best(grid_search(frame.train, cands))["index"]]
+    for model in grids:
+        mine = [r for r in results if r["model"] == model]
+        out[model] = everything[min(mine, key=lambda r: (-r["mean_accuracy"], r["order"]))["index"]]
     return out
 
 

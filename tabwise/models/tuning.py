@@ -43,8 +43,8 @@ def probability_of_one(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("p1", vector_to_array(F.col("probability"))[1])
 
 
-def _fit_score(c: Candidate, train: DataFrame, valid: DataFrame) -> float:
-    model = c.build(train.count())
+def _fit_score(c: Candidate, train: DataFrame, valid: DataFrame, n_train: int) -> float:
+    model = c.build(n_train)
     pred = model.fit(train).transform(valid)
     row = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()
     return float(row["a"]) if row["a"] is not None else float("nan")
@@ -83,7 +83,7 @@ def grid_search(data: DataFrame, candidates: Sequence[Candidate], n_folds: int =
             train = resample(train)
         train = train.checkpoint()
         valid = data.filter(F.col(fold_col) == f).checkpoint()
-        folds.append((train, valid))
+        folds.append((train, valid, train.count()))
     scores: dict[tuple[int, int], float] = {}
     mllib = [(i, c) for i, c in enumerate(candidates) if c.build is not None]
     knn = [(i, c) for i, c in enumerate(candidates) if c.build is None]
@@ -98,7 +98,7 @@ def grid_search(data: DataFrame, candidates: Sequence[Candidate], n_folds: int =
             scores[job] = acc
     if knn:
         for f in range(n_folds):
-            train, valid = folds[f]
+            train, valid, _ = folds[f]
             res = _knn_fold_scores([c for _, c in knn],
                                    train.select("id", F.col("features_arr").alias("features"), "label"),
                                    valid.select("id", F.col("features_arr").alias("features"), "label"))

@@ -62,9 +62,10 @@ def tree_regressor(max_depth: int = 30, seed: int = 42) -> DecisionTreeRegressor
     return DecisionTreeRegressor(featuresCol=FEATURES, labelCol=LABEL, maxDepth=max_depth, maxBins=64, seed=seed)
 
 
-def forest_regressor(trees: int = 200, max_depth: int = 12, seed: int = 42) -> RandomForestRegressor:
+def forest_regressor(trees: int = 200, max_depth: int = 10, seed: int = 42) -> RandomForestRegressor:
+    """200 trees, one third of the features tried per split (MLlib's regression default)."""
     return RandomForestRegressor(featuresCol=FEATURES, labelCol=LABEL, numTrees=trees, maxDepth=max_depth,
-                                 featureSubsetStrategy="all", maxBins=64, seed=seed)
+                                 featureSubsetStrategy="onethird", maxBins=64, seed=seed)
 
 
 def gbt_regressor(trees: int = 300, max_depth: int = 3, rate: float = 0.1, seed: int = 42) -> GBTRegressor:
