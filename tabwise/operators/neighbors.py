@@ -58,10 +58,16 @@ def _stack(col: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in col])
 
 
+# Distances equal to this many decimals count as ties (broken by id): equal
+# distances summed in another order can differ in the last bits.
+TIE_DECIMALS = 9
+
+
 def _top_k_rows(q_ids, r_ids, dist: np.ndarray, k: int, exclude_self: bool):
     """Per query row, its k smallest (distance, reference id) pairs."""
+    exact = dist
+    dist = np.round(dist, TIE_DECIMALS)
     if exclude_self:
-        dist = dist.copy()
         dist[q_ids[:, None] == r_ids[None, :]] = np.inf
     n_r = dist.shape[1]
     kk = min(k, n_r)
@@ -83,12 +89,12 @@ def _top_k_rows(q_ids, r_ids, dist: np.ndarray, k: int, exclude_self: bool):
             cand = cand[np.lexsort((rank_of[cand], dist[i, cand]))][:kk]
         out_q.extend([q_ids[i]] * len(cand))
         out_r.extend(r_ids[cand].tolist())
-        out_d.extend(dist[i, cand].tolist())
+        out_d.extend(exact[i, cand].tolist())
     return out_q, out_r, out_d
 
 
 def knn_join(queries: DataFrame, reference: DataFrame, k: int, id_col: str = "id", vec_col: str = "features",
-             metric: str = "euclidean", exclude_self: bool = True, exact: bool = True, probes: int = 3,
+             metric: str = "euclidean", exclude_self: bool = True, exact: bool = True, probes: int = 4,
              cell_size: int = 1024, chunk: int = 2048, seed: int = 17) -> DataFrame:
     """For every query row, its k nearest reference rows: (id, neighbour, distance, rank).
 
@@ -162,7 +168,9 @@ def knn_join(queries: DataFrame, reference: DataFrame, k: int, id_col: str = "id
     for c, (nq, rq) in q_stats.items():
         theta = rq + d_k[c]
         cands = []
-        order = np.argsort(pdist[c], kind="stable")
+        # Cells in order of their lower bound on the distance to this cell's queries.
+        lower = np.array([pdist[c, j] - r_stats[j][1] if j in r_stats else np.inf for j in range(len(pivots))])
+        order = np.argsort(lower, kind="stable")
         for j in order:
             j = int(j)
             if j not in r_stats:
@@ -197,5 +205,5 @@ def knn_join(queries: DataFrame, reference: DataFrame, k: int, id_col: str = "id
         return pd.DataFrame({id_col: a, "neighbour": b, "distance": d})
 
     local = qside.unionByName(rside).groupBy("_cell", "_qc", "_rc").applyInPandas(block, out_schema)
-    rank = F.row_number().over(Window.partitionBy(id_col).orderBy("distance", "neighbour"))
+    rank = F.row_number().over(Window.partitionBy(id_col).orderBy(F.round("distance", TIE_DECIMALS), "neighbour"))
     return local.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)

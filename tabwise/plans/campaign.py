@@ -173,7 +173,7 @@ def campaign_nearest_neighbours(spark: SparkSession, base: str, k: int = 5) -> D
     return nn.select("record", "rank", "neighbour", "distance")
 
 
-def campaign_neighbours_approx(spark: SparkSession, base: str, k: int = 5, probes: int = 3) -> DataFrame:
+def campaign_neighbours_approx(spark: SparkSession, base: str, k: int = 5, probes: int = 4) -> DataFrame:
     """Approximate five nearest contacts: each cell is compared with its nearest few cells only."""
     pts = neighbour_points(campaign_feature_table(spark, base))
     nn = neighbors.knn_join(pts, pts, k, id_col="record", exclude_self=True, exact=False, probes=probes)
