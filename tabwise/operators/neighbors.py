@@ -63,39 +63,44 @@ def _stack(col: pd.Series) -> np.ndarray:
 TIE_DECIMALS = 9
 
 
-def _top_k_rows(q_ids, r_ids, dist: np.ndarray, k: int, exclude_self: bool):
-    """Per query row, its k smallest (distance, reference id) pairs."""
-    exact = dist
-    dist = np.round(dist, TIE_DECIMALS)
+def _top_k_rows(q_ids, r_ids, qx: np.ndarray, rx: np.ndarray, k: int, exclude_self: bool, metric: str):
+    """Per query row, its k smallest (distance, reference id) pairs, exactly.
+
+    Euclidean candidates are screened with one matrix product
+    (|a|² + |b|² − 2a·b); everything within a safe tolerance of each row's
+    k-th screened value is then measured exactly and ordered by (distance,
+    id).  Manhattan distances are measured directly.
+    """
+    n_q, n_r = qx.shape[0], rx.shape[0]
+    if n_q == 0 or n_r == 0:
+        return [], [], []
+    if metric == "euclidean":
+        qq, rr = (qx * qx).sum(1), (rx * rx).sum(1)
+        approx = qq[:, None] + rr[None, :] - 2.0 * (qx @ rx.T)
+        tol = 1e-9 * (float(qq.max()) + float(rr.max()) + 1.0)
+    else:
+        approx = pairwise(qx, rx, metric)
+        tol = 1e-9 * (float(np.abs(approx).max()) + 1.0)
     if exclude_self:
-        dist[q_ids[:, None] == r_ids[None, :]] = np.inf
-    n_r = dist.shape[1]
+        approx[q_ids[:, None] == r_ids[None, :]] = np.inf
     kk = min(k, n_r)
-    out_q, out_r, out_d = [], [], []
-    if kk == 0:
-        return out_q, out_r, out_d
-    if kk < n_r:
-        part = np.argpartition(dist, kk - 1, axis=1)[:, :kk]
-        kth = np.take_along_axis(dist, part, axis=1).max(axis=1)
-    else:
-        kth = dist.max(axis=1)
-    order_ids = np.argsort(r_ids, kind="stable")
-    rank_of = np.empty(n_r, dtype=np.int64)
-    rank_of[order_ids] = np.arange(n_r)
-    for i in range(dist.shape[0]):
-        cand = np.nonzero(dist[i] <= kth[i])[0]
-        cand = cand[np.isfinite(dist[i, cand])]
-        if len(cand) > kk:
-            cand = cand[np.lexsort((rank_of[cand], dist[i, cand]))][:kk]
-        out_q.extend([q_ids[i]] * len(cand))
-        out_r.extend(r_ids[cand].tolist())
-        out_d.extend(exact[i, cand].tolist())
-    return out_q, out_r, out_d
+    kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
+    mask = (approx <= (kth + tol)[:, None]) & np.isfinite(approx)
+    rows, cols = np.nonzero(mask)
+    diff = qx[rows] - rx[cols]
+    exact = np.sqrt((diff * diff).sum(1)) if metric == "euclidean" else np.abs(diff).sum(1)
+    id_rank = np.empty(n_r, dtype=np.int64)
+    id_rank[np.argsort(r_ids, kind="stable")] = np.arange(n_r)
+    order = np.lexsort((id_rank[cols], np.round(exact, TIE_DECIMALS), rows))
+    rows, cols, exact = rows[order], cols[order], exact[order]
+    first = np.searchsorted(rows, np.arange(n_q))
+    keep = (np.arange(len(rows)) - first[rows]) < kk
+    return q_ids[rows[keep]].tolist(), r_ids[cols[keep]].tolist(), exact[keep].tolist()
 
 
 def knn_join(queries: DataFrame, reference: DataFrame, k: int, id_col: str = "id", vec_col: str = "features",
              metric: str = "euclidean", exclude_self: bool = True, exact: bool = True, probes: int = 4,
-             cell_size: int = 1024, chunk: int = 2048, seed: int = 17) -> DataFrame:
+             cell_size: int = 2048, chunk: int = 2048, seed: int = 17) -> DataFrame:
     """For every query row, its k nearest reference rows: (id, neighbour, distance, rank).
 
     Ties are broken by neighbour id.  With ``exclude_self`` a reference row
@@ -106,8 +111,11 @@ def knn_join(queries: DataFrame, reference: DataFrame, k: int, id_col: str = "id
     ship_package(spark)
     id_type = queries.schema[id_col].dataType
     ok = ~F.exists(F.col(vec_col), lambda x: x.isNull() | F.isnan(x))
-    q = queries.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_v")).filter(ok)
-    r = reference.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_v")).filter(ok)
+    same = reference is queries
+    # The inputs are read several times (count, pivots, cells, bounds): materialise them once
+    # in the shared checkpoint folder instead of recomputing their upstream plans.
+    q = queries.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_v")).filter(ok).checkpoint()
+    r = q if same else reference.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_v")).filter(ok).checkpoint()
 
     n_ref = r.count()
     out_schema = T.StructType([T.StructField(id_col, id_type), T.StructField("neighbour", id_type),
@@ -136,7 +144,7 @@ def knn_join(queries: DataFrame, reference: DataFrame, k: int, id_col: str = "id
     # Cell assignments are read several times; checkpointing them to the shared
     # folder computes them once and survives the loss of an executor.
     qa = q.mapInPandas(assign, assigned_schema).checkpoint()
-    ra = qa if reference is queries else r.mapInPandas(assign, assigned_schema).checkpoint()
+    ra = qa if same else r.mapInPandas(assign, assigned_schema).checkpoint()
 
     # Per pivot, the kb smallest distances to any reference point (bounded output per batch).
     bound_schema = T.StructType([T.StructField("_cell", T.IntegerType()), T.StructField("_d", T.DoubleType())])
@@ -200,8 +208,7 @@ def knn_join(queries: DataFrame, reference: DataFrame, k: int, id_col: str = "id
         if len(qs) == 0 or len(rs) == 0:
             return pd.DataFrame({id_col: [], "neighbour": [], "distance": []})
         q_ids, r_ids = qs["_id"].to_numpy(), rs["_id"].to_numpy()
-        dist = pairwise(_stack(qs["_v"]), _stack(rs["_v"]), metric)
-        a, b, d = _top_k_rows(q_ids, r_ids, dist, k, exclude_self)
+        a, b, d = _top_k_rows(q_ids, r_ids, _stack(qs["_v"]), _stack(rs["_v"]), k, exclude_self, metric)
         return pd.DataFrame({id_col: a, "neighbour": b, "distance": d})
 
     local = qside.unionByName(rside).groupBy("_cell", "_qc", "_rc").applyInPandas(block, out_schema)

@@ -163,7 +163,7 @@ def neighbour_points(table: DataFrame) -> DataFrame:
     """(record, subscribed, features): standardised numeric fields of rows with no null among them."""
     complete = table.filter(F.greatest(*[F.col(c).isNull().cast("int") for c in NUMERIC_COLUMNS]) == 0)
     scaler = scaling.fit_standardizer(complete, NUMERIC_COLUMNS)
-    return scaler.to_array(complete, keep=["record", LABEL])
+    return scaler.to_array(complete, keep=["record", LABEL]).checkpoint()
 
 
 def campaign_nearest_neighbours(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
