@@ -174,3 +174,21 @@ def test_holiday_week_rule_matches_listed_weeks(spark):
                                        .alias("w"))
     got = {str(r["w"]) for r in weeks.filter(dates.holiday_week(F.col("w"))).collect()}
     assert got == listed
+
+
+def test_grouped_curves_equal_single_group_curves(spark):
+    import random
+
+    rnd = random.Random(4)
+    rows = [(m, rnd.randint(0, 1), round(rnd.random(), 2)) for m in ("a", "b") for _ in range(60)]
+    df = spark.createDataFrame(rows, "model string, label int, score double")
+    grouped = curves.score_counts(df, "score", "label", ["model"])
+    g_area = {r["model"]: r for r in curves.curve_areas(grouped, ["model"]).collect()}
+    g_roc = curves.roc_points(grouped, ["model"]).collect()
+    for m in ("a", "b"):
+        single = curves.score_counts(df.filter(F.col("model") == m).drop("model"), "score", "label")
+        s_area = curves.curve_areas(single).first()
+        assert g_area[m]["roc_auc"] == pytest.approx(s_area["roc_auc"])
+        assert g_area[m]["average_precision"] == pytest.approx(s_area["average_precision"])
+        s_roc = sorted((r["point"], r["fpr"], r["tpr"]) for r in curves.roc_points(single).collect())
+        assert sorted((r["point"], r["fpr"], r["tpr"]) for r in g_roc if r["model"] == m) == s_roc
