@@ -87,23 +87,25 @@ def grid_search(data: DataFrame, candidates: Sequence[Candidate], n_folds: int =
     scores: dict[tuple[int, int], float] = {}
     mllib = [(i, c) for i, c in enumerate(candidates) if c.build is not None]
     knn = [(i, c) for i, c in enumerate(candidates) if c.build is None]
-    jobs = [(i, f) for i, _ in mllib for f in range(n_folds)]
+    metrics = sorted({c.params["metric"] for _, c in knn})
+    # One job per (MLlib candidate, fold) and per (fold, kNN metric); all share one pool.
+    jobs = [("fit", i, f) for i, _ in mllib for f in range(n_folds)]
+    jobs += [("knn", m, f) for m in metrics for f in range(n_folds)]
 
     def run(job):
-        i, f = job
-        return job, _fit_score(candidates[i], *folds[f])
+        kind, what, f = job
+        train, valid, n_train = folds[f]
+        if kind == "fit":
+            return {(what, f): _fit_score(candidates[what], train, valid, n_train)}
+        mine = [(i, c) for i, c in knn if c.params["metric"] == what]
+        res = _knn_fold_scores([c for _, c in mine],
+                               train.select("id", F.col("features_arr").alias("features"), "label"),
+                               valid.select("id", F.col("features_arr").alias("features"), "label"))
+        return {(i, f): res[j] for j, (i, _) in enumerate(mine)}
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for job, acc in pool.map(run, jobs):
-            scores[job] = acc
-    if knn:
-        for f in range(n_folds):
-            train, valid, _ = folds[f]
-            res = _knn_fold_scores([c for _, c in knn],
-                                   train.select("id", F.col("features_arr").alias("features"), "label"),
-                                   valid.select("id", F.col("features_arr").alias("features"), "label"))
-            for j, (i, _) in enumerate(knn):
-                scores[(i, f)] = res[j]
+        for part in pool.map(run, jobs):
+            scores.update(part)
     results = []
     for i, c in enumerate(candidates):
         accs = [scores[(i, f)] for f in range(n_folds)]
