@@ -15,7 +15,7 @@ from tabwise.functions.numeric import days_to_years
 from tabwise.operators import distribution, profile, relationships, sampling
 from tabwise.operators.encoding import dummies, dummy, recode
 from tabwise.operators.latest import latest_by
-from tabwise.sources.tables import read_table
+from tabwise.sources.tables import LOAN_APPLICANTS, read_table
 
 # Statuses that count as a good month.
 GOOD_STATUSES = ("X", "0", "C")
@@ -372,3 +372,23 @@ def credit_stratified_split(spark: SparkSession, base: str, seed: int = 42) -> D
 def credit_folds(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """Labelled ids in five stratified folds."""
     return sampling.assign_folds(labelled_ids(spark, base), ["id"], 5, "target", seed).select("id", "target", "fold")
+
+
+def null_profile_sql(table: str, columns) -> str:
+    parts = [f"SELECT '{c}' AS column, count(*) FILTER (WHERE \"{c}\" IS NULL)::BIGINT AS n_missing, "
+             f"round_even(count(*) FILTER (WHERE \"{c}\" IS NULL) * 100.0 / count(*) * 100, 0) / 100 "
+             f"AS percent_missing FROM {table}" for c in columns]
+    return "\nUNION ALL\n".join(parts)
+
+
+def describe_sql(source: str, columns) -> str:
+    parts = [f"SELECT '{c}' AS column, count(\"{c}\")::BIGINT AS n, avg(\"{c}\")::DOUBLE AS mean, "
+             f"stddev_samp(\"{c}\")::DOUBLE AS std, min(\"{c}\")::DOUBLE AS min, "
+             f"quantile_cont(\"{c}\", 0.25)::DOUBLE AS q25, quantile_cont(\"{c}\", 0.5)::DOUBLE AS q50, "
+             f"quantile_cont(\"{c}\", 0.75)::DOUBLE AS q75, max(\"{c}\")::DOUBLE AS max FROM {source}"
+             for c in columns]
+    return "\nUNION ALL\n".join(parts)
+
+
+APPLICANT_NULL_PROFILE_SQL = null_profile_sql("loan_applicants", [f.name for f in LOAN_APPLICANTS.fields])
+APPLICANT_DESCRIBE_SQL = describe_sql("loan_applicants", NUMERIC_APPLICANT_COLUMNS)

@@ -16,7 +16,8 @@ from tabwise.functions.numeric import round_half_even
 from tabwise.operators import curves, distribution, profile, relationships, sampling
 from tabwise.operators.encoding import dummies
 from tabwise.operators.latest import latest_by
-from tabwise.sources.tables import read_table
+from tabwise.sources.tables import STORE_WEEKS, read_table
+from tabwise.plans.credit import describe_sql, null_profile_sql
 
 MARKDOWNS = ("markdown1", "markdown2", "markdown3", "markdown4", "markdown5")
 # Skewed columns are filled with their median, the price index with its mean.
@@ -583,3 +584,6 @@ def department_markdown_effect(spark: SparkSession, base: str) -> DataFrame:
                      "mean_sales_high_markdown", "mean_sales_low_markdown")
     rank = F.row_number().over(Window.orderBy(F.col("slope").desc_nulls_last(), F.col("dept")))
     return out.withColumn("rank", rank.cast("int"))
+
+STORE_WEEKS_NULL_PROFILE_SQL = null_profile_sql("store_weeks", [f.name for f in STORE_WEEKS.fields])
+STORE_WEEKS_DESCRIBE_SQL = describe_sql(f"({CURRENT_STORE_WEEKS_SQL})", STORE_WEEK_FIGURES)

@@ -16,6 +16,10 @@ CASES = [
     (credit.credit_class_balance, credit.CREDIT_CLASS_BALANCE_SQL),
     (credit.credit_class_weights, credit.CREDIT_CLASS_WEIGHTS_SQL),
     (credit.applicant_income_outliers, credit.APPLICANT_INCOME_OUTLIERS_SQL),
+    (credit.applicant_null_profile, credit.APPLICANT_NULL_PROFILE_SQL),
+    (credit.applicant_describe, credit.APPLICANT_DESCRIBE_SQL),
+    (retail.store_weeks_null_profile, retail.STORE_WEEKS_NULL_PROFILE_SQL),
+    (retail.store_weeks_describe, retail.STORE_WEEKS_DESCRIBE_SQL),
     (campaign.bank_contacts_validated_load, campaign.VALIDATED_LOAD_SQL),
     (campaign.campaign_class_balance, campaign.CLASS_BALANCE_SQL),
     (retail.holiday_flag_agreement, retail.HOLIDAY_FLAG_AGREEMENT_SQL),
