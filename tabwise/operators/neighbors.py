@@ -213,4 +213,6 @@ def knn_join(queries: DataFrame, reference: DataFrame, k: int, id_col: str = "id
 
     local = qside.unionByName(rside).groupBy("_cell", "_qc", "_rc").applyInPandas(block, out_schema)
     rank = F.row_number().over(Window.partitionBy(id_col).orderBy(F.round("distance", TIE_DECIMALS), "neighbour"))
-    return local.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)
+    # The neighbour table (k rows per query) is materialised once, so consumers that
+    # join or aggregate it do not re-run the distance stage.
+    return local.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k).checkpoint()
