@@ -132,7 +132,7 @@ def campaign_k_best(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
     return scores.filter(F.col("rank") <= k).select("rank", "feature", "f_score")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of query results
 # Plain SQL statements of what some queries return, over views named like the
 # input tables.  Tests run them on an independent engine and compare.
 

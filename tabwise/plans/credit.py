@@ -262,7 +262,7 @@ def credit_class_density(spark: SparkSession, base: str) -> DataFrame:
                                        by="target", points=50)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of query results
 # Plain SQL statements of what some queries return, over views named like the
 # input tables.  Tests run them on an independent engine and compare.
 

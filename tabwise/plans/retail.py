@@ -375,7 +375,7 @@ def sales_f_scores(spark: SparkSession, base: str) -> DataFrame:
     return relationships.regression_f_scores(retail_feature_table(spark, base), F_SCORE_CANDIDATES, "weekly_sales")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of query results
 # Plain SQL statements of what some queries return, over views named like the
 # input tables.  Tests run them on an independent engine and compare.
 
