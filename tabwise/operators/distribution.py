@@ -73,16 +73,19 @@ def box_stats(df: DataFrame, columns: Sequence[str], by: str | None = None,
     has one row per group and is broadcast when adaptive execution sees it is
     small.
     """
+    qaggs = [quantiles(F.col(c).cast("double"), QUARTILES, exact).alias(f"_q{i}") for i, c in enumerate(columns)]
     if by:
         keys = [by]
         data = df.filter(F.col(by).isNotNull())
+        fenced = data.join(data.groupBy(*keys).agg(*qaggs), keys, "inner")
     else:
+        # One group: the quartiles come back as literals rather than through a join.
         keys = ["_all"]
         data = df.withColumn("_all", F.lit(0))
-    q = data.groupBy(*keys).agg(*[
-        quantiles(F.col(c).cast("double"), QUARTILES, exact).alias(f"_q{i}") for i, c in enumerate(columns)
-    ])
-    fenced = data.join(q, keys, "inner")
+        row = df.agg(*qaggs).first()
+        fenced = data.select("*", *[
+            (F.array(*[F.lit(float(v)) for v in row[f"_q{i}"]]) if row[f"_q{i}"] is not None
+             else F.lit(None).cast("array<double>")).alias(f"_q{i}") for i in range(len(columns))])
     aggs = [F.first(f"_q{i}").alias(f"_q{i}") for i in range(len(columns))]
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
