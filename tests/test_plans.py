@@ -34,3 +34,10 @@ def test_filter_reaches_scan(spark, sf01):
     df = read_table(spark, sf01, "weekly_sales").filter(F.col("store") == 1).select("dept")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(store), EqualTo(store,1)]" in text
+
+
+@pytest.mark.parametrize("query", [retail.markdown_score_summary, retail.store_weeks_fill_plan,
+                                   credit.applicant_box_stats, credit.credit_class_balance])
+def test_no_nested_loop_joins(spark, sf01, query):
+    text = plan_text(query(spark, sf01))
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
