@@ -17,8 +17,8 @@ Exact search without comparing every pair:
 
 Distances are computed exactly with numpy on Arrow batches.  The pivot and
 cell statistics that reach the driver are bounded by the pivot count.
-The approximate variant compares each query cell with its ``probes``
-nearest reference cells only.
+The approximate variant compares each query cell only with the cells of
+smallest lower bound: a ``probe_share`` of all cells, and at least ``probes``.
 """
 
 from __future__ import annotations
@@ -100,6 +100,7 @@ def _top_k_rows(q_ids, r_ids, qx: np.ndarray, rx: np.ndarray, k: int, exclude_se
 
 def knn_join(queries: DataFrame, reference: DataFrame, k: int, id_col: str = "id", vec_col: str = "features",
              metric: str = "euclidean", exclude_self: bool = True, exact: bool = True, probes: int = 4,
+             probe_share: float = 0.5,
              cell_size: int = 2048, chunk: int = 2048, seed: int = 17) -> DataFrame:
     """For every query row, its k nearest reference rows: (id, neighbour, distance, rank).
 
@@ -172,6 +173,8 @@ def knn_join(queries: DataFrame, reference: DataFrame, k: int, id_col: str = "id
                ra.groupBy("_cell").agg(F.count(F.lit(1)).alias("n"), F.max("_dp").alias("rad")).collect()}
 
     pdist = pairwise(pivots, pivots, metric)
+    # Approximate search compares each cell with a share of the cells (nearest by lower bound first).
+    n_probe = max(1, math.ceil(probe_share * len(pivots)), probes)
     pairs, plan = [], []
     for c, (nq, rq) in q_stats.items():
         theta = rq + d_k[c]
@@ -186,7 +189,7 @@ def knn_join(queries: DataFrame, reference: DataFrame, k: int, id_col: str = "id
             if exact:
                 if pdist[c, j] - rq - r_stats[j][1] <= theta:
                     cands.append(j)
-            elif len(cands) < probes:
+            elif len(cands) < n_probe:
                 cands.append(j)
         n_r = sum(r_stats[j][0] for j in cands)
         plan.append((int(c), max(1, math.ceil(nq / chunk)), max(1, math.ceil(n_r / chunk))))
