@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwise.llm.components import connected_components
-from tabwise.llm.tables import in_batches, read_documents, saved
+from tabwise.llm.tables import in_batches, read_documents, runs, saved
 from tabwise.llm.words import find_words, mix, shingle_hashes, span_hashes, text_blocks
 
 REGISTERS = 192
@@ -30,6 +30,8 @@ BAND_REGISTERS = 6
 MANTISSA_BITS = 10
 EMPTY = 0xFFFF
 PAIRS_PER_GROUP = 256
+TILE_ROWS = 1024
+SLACK = 4  # standard errors of the estimate
 
 _EDGES = (np.arange(REGISTERS, dtype=object) * 2**64 // REGISTERS).astype(np.uint64)
 _SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, digest binary, sketch binary"
@@ -86,18 +88,73 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
     return (equal - chance) / (1 - chance), used
 
 
+def may_reach(similarity: float, a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Whether sketch pairs can have the similarity, given the estimate's error."""
+    guess, used = estimated_similarity(a, b, size_a, size_b)
+    return guess >= similarity - SLACK * np.sqrt(similarity * (1 - similarity) / np.maximum(used, 1))
+
+
+def _sketch_matrix(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
+
+
 def _plausible(similarity: float):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("sketch_a", "sketch_b"))
-            guess, used = estimated_similarity(a, b, *(batch.column(c).to_numpy().astype(float) for c in ("size_a", "size_b")))
-            slack = 6 * np.sqrt(similarity * (1 - similarity) / np.maximum(used, 1))
-            yield batch.select(["a", "b"]).filter(pa.array(guess >= similarity - slack))
+            sizes = [batch.column(c).to_numpy().astype(float) for c in ("size_a", "size_b")]
+            near = may_reach(similarity, _sketch_matrix(batch.column("sketch_a")), _sketch_matrix(batch.column("sketch_b")), *sizes)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
     return keep
 
 
+def _different(components: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, k: int, similarity: float) -> np.ndarray:
+    """Rows before ``k`` that lie in another component than row ``k`` and may be linked with it."""
+    ratio = sizes[:k] / sizes[k]
+    at = np.flatnonzero((components[:k] != components[k]) & (ratio >= similarity) & (ratio * similarity <= 1))
+    return at[may_reach(similarity, sketches[at], sketches[k:k + 1], sizes[at], sizes[k])] if len(at) else at
+
+
+def _with_partners(similarity: float):
+    """The rows of each tile that may be linked across components and share no earlier band."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in runs(batches, "tile"):
+            components, sizes = tile["component"].to_numpy(), tile["n_shingles"].to_numpy()
+            sketches, band = _sketch_matrix(tile["sketch"]), tile["band"][0].as_py()
+            bands = sketches.reshape(len(tile), -1, BAND_REGISTERS)
+            wanted = np.zeros(len(tile), bool)
+            for k in range(1, len(tile)):
+                at = _different(components, sizes, sketches, k, similarity)
+                if len(at):
+                    equal = (bands[at] == bands[k]).all(2) & (bands[k] != EMPTY).any(1)
+                    at = at[equal.argmax(1) == band]
+                    wanted[at] = True
+                    wanted[k] |= len(at) > 0
+            if wanted.any():
+                yield from tile.select(["tile", "doc_id", "component"]).filter(pa.array(wanted)).combine_chunks().to_batches()
+    return find
+
+
+def _links_across(percent: int):
+    """Links between the components of each tile, confirmed on full shingle sets; one link joins two components."""
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in runs(batches, "tile"):
+            ids, components = tile["doc_id"].to_numpy(), tile["component"].to_numpy().copy()
+            sets = [x for block in text_blocks(tile["text"].combine_chunks()) for x in text_sets(block.data, block.offsets)]
+            sizes, sketches = np.array([len(x) for x in sets]), registers(np.array([set_minima(x) for x in sets]))
+            links = []
+            for k in range(1, len(sets)):
+                for j in _different(components, sizes, sketches, k, percent / 100):
+                    both = len(np.intersect1d(sets[j], sets[k], assume_unique=True)) if components[j] != components[k] else 0
+                    if 100 * both >= percent * (sizes[j] + sizes[k] - both):
+                        links.append((ids[k], ids[j]))
+                        components[components == components[k]] = components[j]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.array(links).T], ["a", "b"])
+    return confirm
+
+
 def _confirm(percent: int):
     def confirm(table: pa.Table) -> pa.Table:
         """The group's documents that are linked with its lead."""
@@ -152,22 +209,26 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     n_bands, width = REGISTERS // BAND_REGISTERS, 2 * BAND_REGISTERS
     band = F.expr(f"substring(sketch, {width} * band + 1, {width})")
     buckets = (sketches.select("doc_id", "sketch", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))).alias("band"))
-               .where(band != F.lit(b"\xff" * width)).select("doc_id", F.xxhash64("band", band).alias("bucket")))
+               .where(band != F.lit(b"\xff" * width)).select("doc_id", "band", F.xxhash64("band", band).alias("bucket")))
     leads = buckets.groupBy("bucket").agg(F.min("doc_id").alias("lead"), F.count("*").alias("n")).where("n > 1")
     shared = saved(buckets.join(leads.select("bucket", "lead"), "bucket"))
     pairs = shared.where("doc_id <> lead").select(F.col("doc_id").alias("a"), F.col("lead").alias("b")).distinct()
     links = saved(confirmed_links(docs, sketches, pairs, percent))
     components = connected_components(links)
 
-    # Buckets whose members ended up in several components: pair the members across them.
+    # Buckets whose members ended up in several components: compare the members across them.
     placed = (shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .select("bucket", "doc_id", "lead", F.coalesce("component", "doc_id").alias("component")))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    placed = saved(placed.join(split.select("bucket"), "bucket"))
-    right = placed.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-    across = (placed.where("doc_id <> lead").withColumnRenamed("doc_id", "a").join(right, "bucket")
-              .where("component > component_b and b <> lead").select("a", "b").distinct())
-    more = saved(confirmed_links(docs, sketches, across, percent))
+              .select("bucket", "band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    split = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+             .where("low <> high").select("bucket", F.ceil(F.col("n") / TILE_ROWS).alias("tiles")))
+    tiles = (placed.join(split, "bucket").withColumn("own", F.expr("pmod(xxhash64(doc_id), tiles)"))
+             .withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)")))
+             .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "band", "doc_id", "component")
+             .join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id"))
+    by_tile = lambda df: df.repartition("tile").sortWithinPartitions("tile")
+    wanted = saved(in_batches(by_tile(tiles), _with_partners(percent / 100), "tile bigint, doc_id bigint, component bigint"))
+    texts = by_tile(wanted.join(docs, "doc_id"))
+    more = saved(in_batches(texts, _links_across(percent), "a bigint, b bigint"))
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwise.session import ensure_checkpoint_dir, ship_package
@@ -31,3 +32,22 @@ def in_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """Run ``function`` over the Arrow record batches of each partition, with this package on every worker."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
+
+
+def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The runs of equal ``key`` in rows sorted by it, each as one table."""
+    rest: pa.Table | None = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        rest = table if rest is None else pa.concat_tables([rest, table])
+        values = rest[key].to_numpy()
+        cuts = (values[1:] != values[:-1]).nonzero()[0] + 1
+        first = 0
+        for cut in cuts.tolist():
+            yield rest.slice(first, cut - first)
+            first = cut
+        rest = rest.slice(first)
+    if rest is not None:
+        yield rest
