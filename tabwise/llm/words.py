@@ -17,8 +17,8 @@ SHINGLE_WORDS = 5
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _BYTE_VALUE = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 & ~7 | 5
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -88,13 +88,13 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each ``data[start:end]``, with A-Z as a-z; equal bytes give equal hashes anywhere."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """64-bit hash of each ``data[start:end]``, by default with A-Z as a-z; equal bytes give equal hashes anywhere."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     powers, inverses = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[_LOWER[data]] * powers[:len(data)], out=total[1:])
+    np.cumsum(_BYTE_VALUE[LOWER[data] if fold_case else data] * powers[:len(data)], out=total[1:])
     return mix((total[ends] - total[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
