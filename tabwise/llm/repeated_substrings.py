@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabwise.llm.chunks import remove_spans
 from tabwise.llm.tables import in_batches, read_documents, saved
-from tabwise.llm.words import span_hashes, text_blocks
+from tabwise.llm.words import mix, span_hashes, text_blocks
 
 REPEAT_BYTES = 100
 ANCHOR_BYTES = 50
@@ -66,9 +66,16 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last = np.minimum(at + REPEAT_BYTES, block.offsets[doc + 1])
             around = span_hashes(block.data, first, last, fold_case=False) + (at - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             wide = last - first >= REPEAT_BYTES
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[wide].view(np.int64)), pa.array((around[wide] >> np.uint64(24)).astype(np.int64)),
-                 pa.array(ids[block.first + doc[wide]].astype(np.int64)), pa.array((at - block.offsets[doc])[wide])], ["anchor", "around", "doc_id", "at"])
+            anchor, around = hashes[wide].view(np.int64).copy(), (around[wide] >> np.uint64(24)).astype(np.int64)
+            owner, at = ids[block.first + doc[wide]].astype(np.int64), (at - block.offsets[doc])[wide]
+            # Copies of an earlier anchor of this block are settled: they travel under keys of their own, so a
+            # passage that many documents share doesn't fill one task.
+            order = np.lexsort((at, owner, around, anchor))
+            copy = order[1:][(anchor[order][1:] == anchor[order][:-1]) & (around[order][1:] == around[order][:-1])]
+            covered = np.zeros(len(anchor), bool)
+            covered[copy] = True
+            anchor[copy] = mix(owner[copy].view(np.uint64) * np.uint64(1 << 32) + at[copy].view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, around, owner, at, covered)], ["anchor", "around", "doc_id", "at", "covered"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,8 +103,9 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         several[firsts[:-1]] |= several[firsts[1:]]
         if len(firsts) and not several[firsts[-1]]:
             waiting = [c[firsts[-1]:firsts[-1] + 1] for c in columns]
-        keep = ~new | several
-        out.append(([c[keep] for c in columns], ~new[keep]))
+        covered = ~new | batch.column("covered").to_numpy(zero_copy_only=False)
+        keep = covered | several
+        out.append(([c[keep] for c in columns], covered[keep]))
         last = (anchor[-1], around[-1])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate([c[k] for c, _ in out])) for k in (0, 2, 3)] + [pa.array(np.concatenate([x for _, x in out]).astype(bool))],
@@ -190,7 +198,7 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     come back empty; rows without an id stay as they are.  Returns the columns of ``remove_spans``.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    anchors = in_batches(docs.where("doc_id is not null"), _anchors, "anchor bigint, around bigint, doc_id bigint, at bigint")
+    anchors = in_batches(docs.where("doc_id is not null"), _anchors, "anchor bigint, around bigint, doc_id bigint, at bigint, covered boolean")
     sorted_anchors = anchors.repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id", "at")
     found = saved(in_batches(sorted_anchors, _repeated, "anchor bigint, doc_id bigint, at bigint, covered boolean"))
 
