@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tabwise.llm.tables import read_documents, saved
 
 LEVELS = ("domain", "lang", "source")
-DOCS_PER_SPAN = 20_000
+DOCS_PER_SPAN = 1000
 
 
 def _weight(column: str, weights: Mapping[str, float]) -> Column:
@@ -30,11 +30,11 @@ def _weight(column: str, weights: Mapping[str, float]) -> Column:
 
 def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], budget: float) -> DataFrame:
     """Hand ``budget`` down the tree; ``leaves`` has the levels and each leaf's ``room`` in tokens.  Adds ``budget``."""
-    given = leaves.agg(F.least(F.lit(float(budget)), F.sum("room")).alias("given"))
+    given = min(float(budget), leaves.agg(F.sum("room")).first()[0] or 0.0)
     for depth in range(1, len(levels) + 1):
         parent, path = list(levels[:depth - 1]), list(levels[:depth])
         nodes = leaves.groupBy(*path).agg(F.sum("room").alias("room")).withColumn("w", _weight(path[-1], weights.get(path[-1], {})))
-        nodes = nodes.join(given, parent) if parent else nodes.join(F.broadcast(given), F.lit(True))
+        nodes = nodes.join(given, parent) if parent else nodes.withColumn("given", F.lit(given))
         # In order of room per weight: the first child with room for its part sets the rate for all after it.
         siblings = Window.partitionBy(*parent or [F.lit(0)])
         order = siblings.orderBy(F.col("room") / F.col("w"), path[-1])
