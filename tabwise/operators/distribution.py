@@ -153,10 +153,15 @@ def _minmax(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, flo
 
 
 def bin_index(x: Column, lo: float, hi: float, bins: int) -> Column:
-    """Equal-width bin 1..bins of [lo, hi]; the last bin is closed; null outside or for null x."""
+    """Equal-width bin 1..bins of [lo, hi]; the last bin is closed; null outside or for null x.
+
+    The division can miss by one where x lies on an edge, so its result is compared with the edges lo + b·width.
+    """
     width = (hi - lo) / bins
-    b = F.floor((x - F.lit(lo)) / F.lit(width)).cast("int") + F.lit(1)
-    b = F.least(b, F.lit(bins))
+    below = F.floor((x - F.lit(lo)) / F.lit(width))
+    edge = lambda b: F.lit(lo) + b * F.lit(width)
+    below = F.when(x < edge(below), below - 1).when(x >= edge(below + 1), below + 1).otherwise(below)
+    b = F.least(below.cast("int") + F.lit(1), F.lit(bins))
     return F.when((x >= F.lit(lo)) & (x <= F.lit(hi)), b)
 
 
@@ -259,7 +264,7 @@ def kernel_density(df: DataFrame, columns: Sequence[str], by: str, points: int =
     joined = distinct.join(stats.filter(F.col("n") >= 2), ["column", "_g"])
     pts = joined.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     pts = pts.withColumn("x", grid_x)
-    z = (F.col("x") - F.col("v")) / F.col("h")
+    z = F.try_divide(F.col("x") - F.col("v"), F.col("h"))
     kern = F.col("w") * F.exp(-z * z / 2.0)
     dens = (pts.groupBy("column", "_g", "point", "x", "n", "h")
             .agg(F.sum(kern).alias("_s")))

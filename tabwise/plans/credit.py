@@ -140,6 +140,40 @@ def history_majority_label(spark: SparkSession, base: str) -> DataFrame:
     return majority_label(read_table(spark, base, "credit_history"))
 
 
+OVERDUE_STATUSES = ("1", "2", "3", "4", "5")
+
+VINTAGE_CURVES_SQL = """
+WITH accounts AS (
+    SELECT id, min(months_balance) AS opened, max(months_balance) AS latest,
+           min(months_balance) FILTER (status IN ('1', '2', '3', '4', '5')) AS overdue
+    FROM credit_history GROUP BY id),
+months AS (SELECT opened, unnest(range(0, max(latest - opened) + 1)) AS m FROM accounts GROUP BY opened)
+SELECT CAST(opened AS INTEGER) AS opened_month, CAST(m AS INTEGER) AS months_since_opening, count(*) AS n_accounts,
+       count(*) FILTER (overdue - opened <= m) AS n_overdue, count(*) FILTER (overdue - opened <= m) / count(*) AS overdue_share
+FROM months JOIN accounts USING (opened) GROUP BY ALL
+"""
+
+
+def vintage_curves(history: DataFrame) -> DataFrame:
+    """Share of the accounts opened in each month that have ever been overdue, by months since opening."""
+    accounts = history.groupBy("id").agg(
+        F.min("months_balance").alias("opened_month"), F.max("months_balance").alias("latest"),
+        F.min(F.when(F.col("status").isin(*OVERDUE_STATUSES), F.col("months_balance"))).alias("overdue"))
+    vintages = accounts.groupBy("opened_month").agg(F.count("*").alias("n_accounts"), F.max(F.col("latest") - F.col("opened_month")).alias("span"))
+    months = vintages.select("opened_month", "n_accounts", F.explode(F.sequence(F.lit(0), "span")).alias("months_since_opening"))
+    first = (accounts.where("overdue is not null").groupBy("opened_month", (F.col("overdue") - F.col("opened_month")).alias("months_since_opening"))
+             .agg(F.count("*").alias("n")))
+    so_far = Window.partitionBy("opened_month").orderBy("months_since_opening").rowsBetween(Window.unboundedPreceding, 0)
+    return (months.join(first, ["opened_month", "months_since_opening"], "left")
+            .withColumn("n_overdue", F.coalesce(F.sum("n").over(so_far), F.lit(0)))
+            .select("opened_month", "months_since_opening", "n_accounts", "n_overdue", (F.col("n_overdue") / F.col("n_accounts")).alias("overdue_share")))
+
+
+def credit_vintage_curves(spark: SparkSession, base: str) -> DataFrame:
+    """Overdue curves of all accounts in the repayment history, by opening month."""
+    return vintage_curves(read_table(spark, base, "credit_history"))
+
+
 def bad_history_by_income_type(spark: SparkSession, base: str) -> DataFrame:
     """Applicants per income type and how many have a mostly bad history."""
     apps, hist = _inputs(spark, base)

@@ -246,6 +246,27 @@ def weekly_sales_trend(spark: SparkSession, base: str) -> DataFrame:
     return distribution.mean_band(s, ["type", "week"], "weekly_sales").withColumnRenamed("mean", "mean_sales")
 
 
+REGIONAL_FIGURES = ("cpi", "unemployment", "temperature", "fuel_price")
+
+
+def regional_trend(store_weeks: DataFrame) -> DataFrame:
+    """Mean of each regional figure per week over all stores, with a 95% band; missing values are filled first."""
+    current = current_store_weeks(store_weeks)
+    filled = impute(current.select("week", *REGIONAL_FIGURES, *[F.col(c).isNull().alias(f"{c}_filled") for c in REGIONAL_FIGURES]),
+                    {c: v for c, v in fill_values(current).items() if c in REGIONAL_FIGURES})
+    rows = filled.select("week", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("figure"), F.col(c).alias("value"), F.col(f"{c}_filled").alias("was_null")) for c in REGIONAL_FIGURES])))
+    stats = rows.groupBy("week", "figure").agg(
+        F.count("*").alias("n"), F.count_if("was_null").alias("n_filled"), F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("s"))
+    half = F.when(F.col("n") >= 2, 1.96 * F.col("s") / F.sqrt("n"))
+    return stats.select("week", "figure", "n", "n_filled", "mean_value", (F.col("mean_value") - half).alias("lower"), (F.col("mean_value") + half).alias("upper"))
+
+
+def regional_figures_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly course of price index, unemployment, temperature and fuel price."""
+    return regional_trend(_read(spark, base, "store_weeks"))
+
+
 def weekly_sales_auto_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Histogram of weekly department sales with a data-driven bin count."""
     return distribution.auto_histogram(_sales(spark, base), "weekly_sales")

@@ -19,6 +19,5 @@ def weekly_sales_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
 def store_week_sales_stream(spark: SparkSession, base: str) -> DataFrame:
     """Total current sales and department count per store and week, kept up to date by the stream."""
     out = _fresh_dir(spark, "store-week-totals")
-    paths = run_sales_upsert(spark, table_path(base, "weekly_sales"), read_table(spark, base, "retail_stores"), out,
-                             with_totals=True)
+    paths = run_sales_upsert(spark, table_path(base, "weekly_sales"), None, out, with_totals=True)
     return totals_view(spark, paths["totals"]).select("store", "week", "total_sales", "n_depts")

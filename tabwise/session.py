@@ -44,8 +44,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one only when none is set.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can
-    reach; it is used as is.  Only when it is unset (a laptop or a test run) is
-    a fresh temporary folder taken.
+    reach; it is used as is.  Only a session on one machine (a laptop or a test
+    run) may leave it unset and gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     already = sc.getCheckpointDir()
@@ -53,18 +53,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return already
     current = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not current:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(f"Set {CHECKPOINT_KEY} to a folder that the driver and all executors can reach")
         current = tempfile.mkdtemp(prefix="tabwise-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, current)
     sc.setCheckpointDir(current)
     return sc.getCheckpointDir() or current
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path below the shared checkpoint folder for intermediate tables."""
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, name)
-
-
 _SHIPPED_KEY = "spark.tabwise.shipped"
 
 

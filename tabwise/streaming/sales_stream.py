@@ -31,10 +31,13 @@ KEY = ["store", "dept", "week"]
 SALES_COLUMNS = ["store", "dept", "week", "weekly_sales", "is_holiday", "loaded_at"]
 
 
-def validate(batch: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows with parsed ``week``, quarantined rows with a ``reason``)."""
-    known = stores.select("store").distinct().withColumn("_known", F.lit(True))
-    parsed = batch.withColumn("week", dates.parse_date(F.col("date"))).join(known, "store", "left")
+def validate(batch: DataFrame, stores: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows with parsed ``week``, quarantined rows with a ``reason``); without ``stores`` any store is accepted."""
+    parsed = batch.withColumn("week", dates.parse_date(F.col("date")))
+    if stores is None:
+        parsed = parsed.withColumn("_known", F.lit(True))
+    else:
+        parsed = parsed.join(stores.select("store").distinct().withColumn("_known", F.lit(True)), "store", "left")
     reason = (F.when(F.col("week").isNull(), "unparseable date")
               .when(F.col("_known").isNull(), "unknown store"))
     flagged = parsed.withColumn("reason", reason)
@@ -63,7 +66,7 @@ def _sales_stream(spark: SparkSession, sales_path: str, max_files: int) -> DataF
     return reader.parquet(sales_path)
 
 
-def run_sales_upsert(spark: SparkSession, sales_path: str, stores: DataFrame, out_dir: str,
+def run_sales_upsert(spark: SparkSession, sales_path: str, stores: DataFrame | None, out_dir: str,
                      with_totals: bool = False, max_files: int = 1) -> dict[str, str]:
     """Run the upsert stream until the input is drained; return the table locations."""
     paths = {
@@ -72,7 +75,8 @@ def run_sales_upsert(spark: SparkSession, sales_path: str, stores: DataFrame, ou
         "totals": os.path.join(out_dir, "store_week_totals"),
         "checkpoint": os.path.join(out_dir, "_checkpoint"),
     }
-    stores = stores.select("store").distinct().cache()
+    if stores is not None:
+        stores = stores.select("store").distinct().cache()
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         accepted, rejected = validate(batch, stores)
@@ -95,7 +99,8 @@ def run_sales_upsert(spark: SparkSession, sales_path: str, stores: DataFrame, ou
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    stores.unpersist()
+    if stores is not None:
+        stores.unpersist()
     return paths
 
 

@@ -9,6 +9,7 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     (credit.history_majority_label, credit.MAJORITY_LABEL_SQL),
+    (credit.credit_vintage_curves, credit.VINTAGE_CURVES_SQL),
     (credit.bad_history_by_income_type, credit.BAD_HISTORY_BY_INCOME_TYPE_SQL),
     (credit.applicant_latest_record, credit.CURRENT_APPLICATIONS_SQL),
     (credit.credit_feature_table, credit.CREDIT_FEATURE_TABLE_SQL),

@@ -21,8 +21,7 @@ def test_store_week_totals_equal_batch(spark, odd_dir):
 
     totals = retail_stream.store_week_sales_stream(spark, odd_dir)
     cur = retail.current_sales(read_table(spark, odd_dir, "weekly_sales"))
-    stores = read_table(spark, odd_dir, "retail_stores").select("store").distinct()
-    expect = (cur.join(stores, "store", "left_semi").groupBy("store", "week")
+    expect = (cur.groupBy("store", "week")
               .agg(F.sum("weekly_sales").alias("total_sales"), F.count("*").alias("n_depts")))
     got = {(r["store"], r["week"]): (round(r["total_sales"], 6), r["n_depts"]) for r in totals.collect()}
     exp = {(r["store"], r["week"]): (round(r["total_sales"], 6), r["n_depts"]) for r in expect.collect()}
