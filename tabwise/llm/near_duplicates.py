@@ -180,12 +180,19 @@ def confirmed_links(docs: DataFrame, sketches: DataFrame, pairs: DataFrame, perc
     Documents travel to the pairs' second member, at most a few hundred at a
     time: a document with many partners is sent to several groups.
     """
-    side = lambda c: sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"sketch_{c}"), F.col("n_shingles").alias(f"size_{c}"))
-    likely = saved(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_plausible(percent / 100), "a bigint, b bigint"))
+    size = lambda c: sketches.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"size_{c}"))
+    sketch = lambda c: sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"sketch_{c}"))
+    # Sets whose sizes differ too much cannot be linked, so their sketches need not meet.
+    alike = saved(pairs.join(size("a"), "a").join(size("b"), "b")
+                  .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
+    lead_sketches = saved(sketch("b").join(alike, "b", "left_semi"))
+    likely = saved(alike.join(sketch("a"), "a").join(lead_sketches, "b").mapInArrow(_plausible(percent / 100), "a bigint, b bigint"))
     groups = likely.groupBy("b").agg(F.ceil(F.count("*") / PAIRS_PER_GROUP).alias("groups"))
     members = likely.join(groups, "b").select(F.col("a").alias("doc_id"), F.col("b").alias("lead"), F.expr("pmod(xxhash64(a), groups)").alias("part"))
     leads = groups.select(F.col("b").alias("doc_id"), F.col("b").alias("lead"), F.explode(F.expr("sequence(0L, groups - 1)")).alias("part"))
-    texts = docs.join(members.unionByName(leads), "doc_id").select("doc_id", "text", "lead", "part")
+    # Written first, so that its size is known: texts are shuffled once, and only those of a pair, while this table is small.
+    wanted = saved(members.unionByName(leads))
+    texts = docs.join(wanted, "doc_id").select("doc_id", "text", "lead", "part")
     return texts.groupBy("lead", "part").applyInArrow(_confirm(percent), "a bigint, b bigint")
 
 
@@ -199,12 +206,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     without an id has none and is kept.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = saved(in_batches(docs, _sketch_batches, _SKETCH_SCHEMA))
+    rows = saved(in_batches(docs, _sketch_batches, _SKETCH_SCHEMA).withColumn("row", F.monotonically_increasing_id()))
     full = rows.where("n_shingles > 0 and doc_id is not null")
-    firsts = saved(full.groupBy("digest").agg(F.min("doc_id").alias("first")))
-    copies = full.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "first")
-    sketches = saved(full.join(firsts.select(F.col("first").alias("doc_id"), "digest"), ["doc_id", "digest"])
-                     .dropDuplicates(["doc_id"]))
+    firsts = saved(full.groupBy("digest").agg(F.min("doc_id").alias("first"), F.min_by("row", "doc_id").alias("row")))
+    copies = full.select("doc_id", "digest").join(firsts.select("digest", "first"), "digest").select("doc_id", "first")
+    one_each = firsts.groupBy("first").agg(F.min("row").alias("row"))
+    sketches = saved(full.join(one_each, "row", "left_semi"))
 
     n_bands, width = REGISTERS // BAND_REGISTERS, 2 * BAND_REGISTERS
     band = F.expr(f"substring(sketch, {width} * band + 1, {width})")
@@ -217,14 +224,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     components = connected_components(links)
 
     # Buckets whose members ended up in several components: compare the members across them.
-    placed = (shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .select("bucket", "band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    placed = saved(shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                   .select("bucket", "band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     split = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
              .where("low <> high").select("bucket", F.ceil(F.col("n") / TILE_ROWS).alias("tiles")))
-    tiles = (placed.join(split, "bucket").withColumn("own", F.expr("pmod(xxhash64(doc_id), tiles)"))
-             .withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)")))
-             .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "band", "doc_id", "component")
-             .join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id"))
+    # Written before it meets the sketches: its size is then known, and sketches are shuffled only if they must be.
+    tiles = saved(placed.join(split, "bucket").withColumn("own", F.expr("pmod(xxhash64(doc_id), tiles)"))
+                  .withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)")))
+                  .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "band", "doc_id", "component"))
+    tiles = tiles.join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id")
     by_tile = lambda df: df.repartition("tile").sortWithinPartitions("tile")
     wanted = saved(in_batches(by_tile(tiles), _with_partners(percent / 100), "tile bigint, doc_id bigint, component bigint"))
     texts = by_tile(wanted.join(docs, "doc_id"))
