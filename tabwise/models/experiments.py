@@ -155,19 +155,36 @@ def project_frame(frame: ModelFrame, k: int = 10) -> ModelFrame:
     return ModelFrame(tr, te, tuple(f"pc{i + 1}" for i in range(len(proj.components))))
 
 
+def _oversampled(train: DataFrame, held_out: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return oversample(train), held_out
+
+
+def _oversampled_and_projected(train: DataFrame, held_out: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Level the classes, then project both tables on the components of the levelled training rows."""
+    levelled = project_frame(ModelFrame(oversample(train).checkpoint(), held_out, ()))
+    return levelled.train, levelled.test
+
+
+TREATMENTS = {"smote": _oversampled, "smote_pca": _oversampled_and_projected}
+
+
 def run_treatment(frame: ModelFrame, treatment: str, grids: dict[str, list[Candidate]],
                   parallelism: int = 8) -> list[dict]:
-    """Tune each model on training folds (oversampling inside folds for SMOTE), refit, score test rows.
+    """Tune each model on training folds, refit on all training rows and score the test rows.
 
+    ``smote`` and ``smote_pca`` learn inside each set of training folds, and again on all
+    training rows for the refit; any other name takes the frame as it is.
     All candidates of all models share one pool of concurrent fits, so quick
     models fill the gaps left by slow ones.
     """
-    resample = oversample if "smote" in treatment else None
-    full_train = oversample(frame.train).checkpoint() if resample else frame.train
+    treat = TREATMENTS.get(treatment)
+    full_train, test = frame.train, frame.test
+    if treat:
+        full_train, test = (df.checkpoint() for df in treat(full_train, test))
     n_train = full_train.count()
-    n_test = frame.test.count()
+    n_test = test.count()
     everything = [c for cands in grids.values() for c in cands]
-    results = grid_search(frame.train, everything, resample=resample, parallelism=parallelism)
+    results = grid_search(frame.train, everything, treat=treat, parallelism=parallelism)
     chosen = {}
     for model in grids:
         mine = [r for r in results if r["model"] == model]
@@ -176,7 +193,7 @@ def run_treatment(frame: ModelFrame, treatment: str, grids: dict[str, list[Candi
 
     def refit(model: str) -> dict:
         cand, top = chosen[model]
-        scored = score_model(cand, full_train, frame.test).checkpoint()
+        scored = score_model(cand, full_train, test).checkpoint()
         return {"treatment": treatment, "model": model, "best_params": cand.label(),
                 "cv_accuracy": top["mean_accuracy"], **holdout_metrics(scored), "n_train": n_train,
                 "n_test": n_test}

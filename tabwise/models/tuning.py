@@ -4,8 +4,9 @@ Folds come from a fold column (see ``operators.sampling.assign_folds``), so
 every candidate sees the same folds and results repeat exactly.  Each fit is
 an ordinary distributed MLlib job; independent fits are submitted from a
 small thread pool so that the cluster runs several at once, as
-``CrossValidator(parallelism=…)`` does.  An optional resampler (for example
-SMOTE) is applied to the training folds only, never to the validation fold.
+``CrossValidator(parallelism=…)`` does.  An optional treatment (for example
+SMOTE, or a projection) learns from the training folds only; the validation
+fold is never resampled.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tabwise.models.knn import knn_scores
 
-Resampler = Callable[[DataFrame], DataFrame]
+# Takes training and held-out rows and returns both as the models shall see them.
+Treatment = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
 
 @dataclass
@@ -68,7 +70,7 @@ def _knn_fold_scores(knn: Sequence[Candidate], train: DataFrame, valid: DataFram
 
 
 def grid_search(data: DataFrame, candidates: Sequence[Candidate], n_folds: int = 5, fold_col: str = "fold",
-                resample: Resampler | None = None, parallelism: int = 8) -> list[dict]:
+                treat: Treatment | None = None, parallelism: int = 8) -> list[dict]:
     """Mean and standard deviation of fold accuracy for every candidate.
 
     ``data`` holds id, features (vector), features_arr (array, for kNN),
@@ -79,10 +81,10 @@ def grid_search(data: DataFrame, candidates: Sequence[Candidate], n_folds: int =
     folds = []
     for f in range(n_folds):
         train = data.filter(F.col(fold_col) != f)
-        if resample is not None:
-            train = resample(train)
-        train = train.checkpoint()
-        valid = data.filter(F.col(fold_col) == f).checkpoint()
+        valid = data.filter(F.col(fold_col) == f)
+        if treat is not None:
+            train, valid = treat(train, valid)
+        train, valid = train.checkpoint(), valid.checkpoint()
         folds.append((train, valid, train.count()))
     scores: dict[tuple[int, int], float] = {}
     mllib = [(i, c) for i, c in enumerate(candidates) if c.build is not None]

@@ -77,10 +77,9 @@ def credit_boosted_grid(spark: SparkSession, base: str) -> DataFrame:
 def credit_default_experiments(spark: SparkSession, base: str) -> DataFrame:
     """Five tuned classifiers under plain, PCA, SMOTE and SMOTE + PCA treatments, scored on test rows."""
     frame = credit_frame(spark, base)
-    projected = project_frame(frame)
     grids = compact_candidates()
     rows = []
-    for treatment, fr in (("plain", frame), ("pca", projected), ("smote", frame), ("smote_pca", projected)):
+    for treatment, fr in (("plain", frame), ("pca", project_frame(frame)), ("smote", frame), ("smote_pca", frame)):
         rows += run_treatment(fr, treatment, grids)
     return experiment_table(spark, rows)
 

@@ -39,10 +39,20 @@ def test_run_treatment(frame, treatment):
 def test_projection_treatment(frame):
     projected = ex.project_frame(frame, 3)
     assert len(projected.train.first()["features_arr"]) == 3
-    rows = ex.run_treatment(projected, "smote_pca", {"logistic": ex.logistic_candidates((1.0,))})
+    rows = ex.run_treatment(projected, "pca", {"logistic": ex.logistic_candidates((1.0,))})
     assert rows[0]["n_test"] == frame.test.count()
 
 
+def test_projection_is_fitted_on_oversampled_rows(frame):
+    train, test = ex.TREATMENTS["smote_pca"](frame.train, frame.test)
+    assert len({r["count"] for r in train.groupBy("label").count().collect()}) == 1
+    # Scores of the rows that the components were fitted on are uncorrelated.
+    assert abs(train.select(F.corr(F.col("features_arr")[0], F.col("features_arr")[1])).first()[0]) < 1e-6
+    assert test.count() == frame.test.count()
+    rows = ex.run_treatment(frame, "smote_pca", {"logistic": ex.logistic_candidates((1.0,))})
+    assert rows[0]["n_train"] == train.count() and rows[0]["n_test"] == frame.test.count()
+
+
 def test_oversampling_levels_classes_and_keeps_test_rows_out(frame):
     over = ex.oversample(frame.train)
     counts = {r["label"]: r["count"] for r in over.groupBy("label").count().collect()}
