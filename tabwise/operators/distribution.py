@@ -15,123 +15,81 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabwise.operators.quantiles import exact_quantiles
 from tabwise.operators.rows import explode_structs
 
 QUARTILES = [0.25, 0.5, 0.75]
 
 
-def quantiles(x: Column, probs: Sequence[float], exact: bool = True, accuracy: int = 10000) -> Column:
-    """Quantiles of ``x``: exact with linear interpolation at (n − 1)·p, or approximate.
-
-    The exact aggregate keeps one counter per distinct value, so its memory
-    follows the number of distinct values, not rows.  For very large
-    continuous columns pass ``exact=False``: the sketch merges across tasks and
-    its rank error is at most n / accuracy.
-    """
-    if exact:
-        return F.percentile(x, list(probs))
-    return F.percentile_approx(x, list(probs), accuracy)
+def _literal(quantile: list[float] | None, i: int) -> Column:
+    return F.lit(quantile[i] if quantile else None).cast("double")
 
 
-def describe(df: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
+def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """n, mean, sample std, min, quartiles and max of each column over its non-null values."""
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"_n{i}"),
-            F.avg(x).alias(f"_mean{i}"),
-            F.stddev_samp(x).alias(f"_sd{i}"),
-            F.min(x).alias(f"_min{i}"),
-            quantiles(x, QUARTILES, exact).alias(f"_q{i}"),
-            F.max(x).alias(f"_max{i}"),
-        ]
-    one = df.agg(*aggs)
-    structs = [
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).checkpoint()
+    quartiles = exact_quantiles(data, [F.col(c) for c in columns], QUARTILES)
+    one = data.agg(*[f(c).alias(f"_{name}{i}") for i, c in enumerate(columns)
+                     for name, f in (("n", F.count), ("mean", F.avg), ("sd", F.stddev_samp), ("min", F.min), ("max", F.max))])
+    return explode_structs(one, [
         F.struct(
             F.lit(c).alias("column"),
             F.col(f"_n{i}").cast("bigint").alias("n"),
             F.col(f"_mean{i}").alias("mean"),
             F.col(f"_sd{i}").alias("std"),
             F.col(f"_min{i}").alias("min"),
-            F.col(f"_q{i}")[0].alias("q25"),
-            F.col(f"_q{i}")[1].alias("q50"),
-            F.col(f"_q{i}")[2].alias("q75"),
+            _literal(quartiles[i], 0).alias("q25"),
+            _literal(quartiles[i], 1).alias("q50"),
+            _literal(quartiles[i], 2).alias("q75"),
             F.col(f"_max{i}").alias("max"),
         )
         for i, c in enumerate(columns)
-    ]
-    return explode_structs(one, structs)
+    ])
 
 
-def box_stats(df: DataFrame, columns: Sequence[str], by: str | None = None,
-              exact: bool = True, whisker: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers and outlier counts per column (and per ``by`` group).
+def box_stats(df: DataFrame, columns: Sequence[str], by: str | None = None, whisker: float = 1.5) -> DataFrame:
+    """Quartiles, whiskers and outlier counts per column (and per value of ``by``).
 
-    Two aggregates: quartiles per group, then, with the fences joined back,
-    the last values inside the fences and the count outside.  The fence table
-    has one row per group and is broadcast when adaptive execution sees it is
-    small.
+    ``by`` is a class column with few values.  Each class and column becomes an
+    expression of one wide aggregate, so a class with most of the rows is
+    totalled by all tasks instead of by one.
     """
-    qaggs = [quantiles(F.col(c).cast("double"), QUARTILES, exact).alias(f"_q{i}") for i, c in enumerate(columns)]
-    if by:
-        keys = [by]
-        data = df.filter(F.col(by).isNotNull())
-        fenced = data.join(data.groupBy(*keys).agg(*qaggs), keys, "inner")
-    else:
-        # One group: the quartiles come back as literals rather than through a join.
-        keys = ["_all"]
-        data = df.withColumn("_all", F.lit(0))
-        row = df.agg(*qaggs).first()
-        fenced = data.select("*", *[
-            (F.array(*[F.lit(float(v)) for v in row[f"_q{i}"]]) if row[f"_q{i}"] is not None
-             else F.lit(None).cast("array<double>")).alias(f"_q{i}") for i in range(len(columns))])
-    aggs = [F.first(f"_q{i}").alias(f"_q{i}") for i in range(len(columns))]
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        q1, q3 = F.col(f"_q{i}")[0], F.col(f"_q{i}")[2]
-        lo = q1 - F.lit(whisker) * (q3 - q1)
-        hi = q3 + F.lit(whisker) * (q3 - q1)
-        aggs += [
-            F.count(x).alias(f"_n{i}"),
-            F.min(F.when(x >= lo, x)).alias(f"_lw{i}"),
-            F.max(F.when(x <= hi, x)).alias(f"_uw{i}"),
-            F.count_if((x < lo) | (x > hi)).alias(f"_out{i}"),
-        ]
-    agg = fenced.groupBy(*keys).agg(*aggs)
-    structs = [
-        F.struct(
+    data = df.select(*([by] if by else []), *columns).checkpoint()
+    classes = [r[0] for r in data.where(F.col(by).isNotNull()).select(by).distinct().collect()] if by else [None]
+    cells = [(g, c) for g in classes for c in columns]
+    if not cells:
+        classes, cells = [None], [(None, c) for c in columns]  # keeps the schema; dropped below
+    values = [F.when(F.col(by) == F.lit(g), F.col(c)).cast("double") if g is not None else F.col(c).cast("double") for g, c in cells]
+    quartiles = exact_quantiles(data, values, QUARTILES)
+    aggs, structs = [], []
+    for i, ((g, c), x) in enumerate(zip(cells, values)):
+        q1, median, q3 = (_literal(quartiles[i], k) for k in range(3))
+        lo, hi = q1 - F.lit(whisker) * (q3 - q1), q3 + F.lit(whisker) * (q3 - q1)
+        aggs += [F.count(x).alias(f"_n{i}"), F.min(F.when(x >= lo, x)).alias(f"_lw{i}"),
+                 F.max(F.when(x <= hi, x)).alias(f"_uw{i}"), F.count_if((x < lo) | (x > hi)).alias(f"_out{i}")]
+        structs.append(F.struct(
             F.lit(c).alias("column"),
+            *([F.lit(g).cast(data.schema[by].dataType).alias(by)] if by else []),
             F.col(f"_n{i}").cast("bigint").alias("n"),
-            F.col(f"_q{i}")[0].alias("q1"),
-            F.col(f"_q{i}")[1].alias("median"),
-            F.col(f"_q{i}")[2].alias("q3"),
-            (F.col(f"_q{i}")[2] - F.col(f"_q{i}")[0]).alias("iqr"),
+            q1.alias("q1"), median.alias("median"), q3.alias("q3"), (q3 - q1).alias("iqr"),
             F.col(f"_lw{i}").alias("lower_whisker"),
             F.col(f"_uw{i}").alias("upper_whisker"),
             F.col(f"_out{i}").cast("bigint").alias("n_outliers"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    out = explode_structs(agg, structs, keep=keys)
-    if not by:
-        out = out.drop("_all")
-        keys = []
-    order = ["column", *keys]
-    return out.select(*order, *[c for c in out.columns if c not in order])
+        ))
+    out = explode_structs(data.agg(*aggs), structs)
+    return out.where(F.col(by).isNotNull()) if by else out
 
 
-def iqr_outliers(df: DataFrame, column: str, keep: Sequence[str], exact: bool = True,
-                 whisker: float = 1.5) -> DataFrame:
+def iqr_outliers(df: DataFrame, column: str, keep: Sequence[str], whisker: float = 1.5) -> DataFrame:
     """Rows whose ``column`` lies beyond q1 − 1.5·IQR ('low') or q3 + 1.5·IQR ('high')."""
     x = F.col(column).cast("double")
-    q = df.agg(quantiles(x, [0.25, 0.75], exact).alias("_q")).first()["_q"]
+    data = df.select(*dict.fromkeys([*keep, column])).checkpoint()
+    q = exact_quantiles(data, [x], [0.25, 0.75])[0]
     if q is None:
-        return df.select(*keep, F.lit(None).cast("string").alias("side")).limit(0)
-    q1, q3 = float(q[0]), float(q[1])
-    lo, hi = q1 - whisker * (q3 - q1), q3 + whisker * (q3 - q1)
+        return data.select(*keep, F.lit(None).cast("string").alias("side")).limit(0)
+    lo, hi = q[0] - whisker * (q[1] - q[0]), q[1] + whisker * (q[1] - q[0])
     side = F.when(x < F.lit(lo), "low").when(x > F.lit(hi), "high")
-    return df.select(*keep, side.alias("side")).filter(F.col("side").isNotNull())
+    return data.select(*keep, side.alias("side")).filter(F.col("side").isNotNull())
 
 
 def _minmax(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float] | None]:
@@ -220,13 +178,13 @@ def auto_bin_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:
 def auto_histogram(df: DataFrame, column: str) -> DataFrame:
     """Histogram whose bin count is chosen from the data (Sturges vs Freedman–Diaconis)."""
     x = F.col(column).cast("double")
-    row = df.agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
-                 F.percentile(x, [0.25, 0.75]).alias("q")).first()
+    df = df.select(column).checkpoint()
+    row = df.agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
     spark = df.sparkSession
     if not row["n"]:
         return _bin_grid(spark, {column: None}, 1).drop("column").withColumn("n", F.lit(0).cast("bigint"))
     lo, hi = float(row["lo"]), float(row["hi"])
-    k = auto_bin_count(int(row["n"]), lo, hi, float(row["q"][0]), float(row["q"][1]))
+    k = auto_bin_count(int(row["n"]), lo, hi, *exact_quantiles(df, [x], [0.25, 0.75])[0])
     ranges = {column: (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)}
     grid = _bin_grid(spark, ranges, k)
     lo2, hi2 = ranges[column]

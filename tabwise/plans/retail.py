@@ -16,6 +16,7 @@ from tabwise.functions.numeric import round_half_even
 from tabwise.operators import curves, distribution, profile, relationships, sampling
 from tabwise.operators.encoding import dummies
 from tabwise.operators.latest import latest_by
+from tabwise.operators.quantiles import exact_quantiles
 from tabwise.sources.tables import STORE_WEEKS, read_table
 from tabwise.plans.credit import describe_sql, null_profile_sql
 
@@ -66,12 +67,10 @@ def current_store_weeks(store_weeks: DataFrame) -> DataFrame:
 
 
 def fill_values(current: DataFrame) -> dict[str, float | None]:
-    """Median of each median-filled column and mean of each mean-filled column (one aggregate)."""
-    row = current.agg(
-        *[F.median(c).alias(c) for c in MEDIAN_FILLED],
-        *[F.avg(c).alias(c) for c in MEAN_FILLED],
-    ).first()
-    return {c: row[c] for c in (*MEDIAN_FILLED, *MEAN_FILLED)}
+    """Median of each median-filled column and mean of each mean-filled column."""
+    medians = exact_quantiles(current, [F.col(c) for c in MEDIAN_FILLED], [0.5])
+    means = current.agg(*[F.avg(c).alias(c) for c in MEAN_FILLED]).first()
+    return {c: m and m[0] for c, m in zip(MEDIAN_FILLED, medians)} | means.asDict()
 
 
 def impute(current: DataFrame, values: dict[str, float | None]) -> DataFrame:
@@ -93,11 +92,11 @@ def build_feature_table(sales: DataFrame, store_weeks: DataFrame, stores: DataFr
     join; the above-mean flags use the means of the joined rows.  The store
     table is a small dimension; adaptive execution broadcasts it.
     """
-    sw = current_store_weeks(store_weeks)
+    sw = current_store_weeks(store_weeks).checkpoint()
     sw = impute(sw, fill_values(sw)).drop("is_holiday", "updated_at")
     joined = (current_sales(sales).drop("loaded_at")
               .join(sw, ["store", "week"], "inner")
-              .join(stores.select("store", "type", "size"), "store", "left"))
+              .join(stores.select("store", "type", "size"), "store", "left")).checkpoint()
     means = joined.agg(F.avg("weekly_sales").alias("s"), F.avg("fuel_price").alias("f")).first()
 
     def above(col: str, mean: float | None):
@@ -307,7 +306,7 @@ def store_weeks_merge(spark: SparkSession, base: str) -> DataFrame:
 
 def store_weeks_imputed(spark: SparkSession, base: str) -> DataFrame:
     """Current store weeks with markdown, unemployment and price-index gaps filled."""
-    cur = current_store_weeks(_read(spark, base, "store_weeks"))
+    cur = current_store_weeks(_read(spark, base, "store_weeks")).checkpoint()
     filled = impute(cur, fill_values(cur))
     return filled.select("store", "week", *MARKDOWNS, "cpi", "unemployment")
 
@@ -317,7 +316,7 @@ FILL_PLAN_COLUMNS = (*MARKDOWNS, "cpi", "unemployment")
 
 def store_weeks_fill_plan(spark: SparkSession, base: str) -> DataFrame:
     """Median or mean filling per column, chosen by whether the column has box-plot outliers."""
-    cur = current_store_weeks(_read(spark, base, "store_weeks"))
+    cur = current_store_weeks(_read(spark, base, "store_weeks")).checkpoint()
     box = distribution.box_stats(cur, FILL_PLAN_COLUMNS)
     stats = cur.agg(*[F.count_if(F.col(c).isNull()).alias(f"_m{i}") for i, c in enumerate(FILL_PLAN_COLUMNS)],
                     *[F.avg(c).alias(f"_a{i}") for i, c in enumerate(FILL_PLAN_COLUMNS)])
@@ -575,36 +574,43 @@ def weekly_sales_forecast(spark: SparkSession, base: str, horizon: int = 52) ->
     return out
 
 
-def department_markdown_effect(spark: SparkSession, base: str) -> DataFrame:
-    """Per department, how holiday-week sales move with total markdown.
-
-    Over holiday-week rows of the feature table, an ordinary least-squares
-    line of weekly sales on total markdown per department: slope (sales per
-    markdown dollar), its standard error and t ratio, r², and the mean sales
-    of weeks above and below the department's median markdown.  Departments
-    are ranked by slope; with fewer than three rows or no markdown spread the
-    line is null.
+def markdown_effect(sales: DataFrame, store_weeks: DataFrame) -> DataFrame:
+    """Per department, how holiday-week sales move with markdown inside each store.
+
+    Sales and total markdown are taken as differences from the store's own mean
+    over its holiday weeks in that department, so large stores with large
+    markdowns make no slope by themselves.  Weeks without any recorded markdown
+    are left out, not filled; a missing part of a recorded total counts as 0.
+    Returns the slope (sales per unit of markdown), its standard error, t ratio
+    and r² over ``n`` rows of ``n_stores`` stores, ranked by slope.  Without
+    spread or spare degrees of freedom the line is null.
     """
-    table = retail_feature_table(spark, base).filter(F.col("is_holiday") == 1)
-    md = sum((F.col(c) for c in MARKDOWNS[1:]), F.col(MARKDOWNS[0]))
-    rows = table.select("dept", md.alias("markdown"), "weekly_sales")
-    x, y = F.col("markdown"), F.col("weekly_sales")
-    med = rows.groupBy("dept").agg(F.median("markdown").alias("_med"))
-    agg = (rows.join(med, "dept").groupBy("dept").agg(
-        F.regr_count(y, x).alias("n"), F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"),
-        F.regr_sxy(y, x).alias("sxy"),
-        F.avg(F.when(x > F.col("_med"), y)).alias("mean_sales_high_markdown"),
-        F.avg(F.when(x <= F.col("_med"), y)).alias("mean_sales_low_markdown")))
-    n, sxx, syy, sxy = F.col("n").cast("double"), F.col("sxx"), F.col("syy"), F.col("sxy")
-    ok = (n >= 3) & (sxx > 0)
+    total = sum((F.coalesce(c, F.lit(0.0)) for c in MARKDOWNS[1:]), F.coalesce(MARKDOWNS[0], F.lit(0.0)))
+    recorded = (current_store_weeks(store_weeks).where(F.coalesce(*MARKDOWNS).isNotNull())
+                .select("store", "week", total.alias("markdown")))
+    rows = (current_sales(sales).where("is_holiday and weekly_sales is not null")
+            .select("store", "dept", "week", "weekly_sales").join(recorded, ["store", "week"]))
+    # Sums of squares around each store's own means add up to those of the department.
+    y, x = F.col("weekly_sales"), F.col("markdown")
+    per_store = rows.groupBy("dept", "store").agg(F.count("*").alias("n"), F.regr_sxx(y, x).alias("sxx"),
+                                                  F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"))
+    per_dept = per_store.groupBy("dept").agg(F.sum("n").alias("n"), F.count("*").alias("n_stores"),
+                                             *[F.sum(c).alias(c) for c in ("sxx", "syy", "sxy")])
+    spare = F.col("n") - F.col("n_stores") - 1
+    sxx, syy, sxy = F.col("sxx"), F.col("syy"), F.col("sxy")
+    ok = (spare > 0) & (sxx > 0)
     slope = F.when(ok, sxy / sxx)
-    se = F.when(ok, F.sqrt(F.greatest(syy - sxy * sxy / sxx, F.lit(0.0)) / (n - 2) / sxx))
-    out = agg.select("dept", F.col("n").cast("bigint"), slope.alias("slope"), se.alias("slope_se"),
-                     F.try_divide(slope, se).alias("t_stat"),
-                     F.when(ok & (syy > 0), sxy * sxy / (sxx * syy)).alias("r2"),
-                     "mean_sales_high_markdown", "mean_sales_low_markdown")
+    error = F.when(ok, F.sqrt(F.greatest(syy - sxy * sxy / sxx, F.lit(0.0)) / spare / sxx))
     rank = F.row_number().over(Window.orderBy(F.col("slope").desc_nulls_last(), F.col("dept")))
-    return out.withColumn("rank", rank.cast("int"))
+    return (per_dept.select("dept", "n", "n_stores", slope.alias("slope"), error.alias("slope_se"),
+                            F.try_divide(slope, error).alias("t_stat"),
+                            F.when(ok & (syy > 0), sxy * sxy / (sxx * syy)).alias("r2"))
+            .withColumn("rank", rank.cast("int")))
+
+
+def department_markdown_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Which departments' holiday-week sales respond to markdowns, and by how much."""
+    return markdown_effect(_read(spark, base, "weekly_sales"), _read(spark, base, "store_weeks"))
 
 STORE_WEEKS_NULL_PROFILE_SQL = null_profile_sql("store_weeks", [f.name for f in STORE_WEEKS.fields])
 STORE_WEEKS_DESCRIBE_SQL = describe_sql(f"({CURRENT_STORE_WEEKS_SQL})", STORE_WEEK_FIGURES)
