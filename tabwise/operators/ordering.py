@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 200_000
-MAX_BUCKETS = 1 << 16
 
 
 def bucket_count(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Number of buckets so each holds about ``rows_per_bucket`` rows."""
-    return int(min(MAX_BUCKETS, max(1, -(-n_rows // rows_per_bucket))))
+    return max(1, -(-n_rows // rows_per_bucket))
 
 
 def hash_rank(df: DataFrame, u: str, keys: Sequence[str], groups: Sequence[str] = (),
@@ -45,33 +44,29 @@ def hash_rank(df: DataFrame, u: str, keys: Sequence[str], groups: Sequence[str]
 
 
 def running_totals(df: DataFrame, order: str, sums: Sequence[str], groups: Sequence[str] = (),
-                   descending: bool = True, buckets: int = 64) -> DataFrame:
+                   descending: bool = True, buckets: int | None = None) -> DataFrame:
     """Running sums of ``sums`` in ``order`` (distinct order values assumed per group).
 
     Adds ``cum_<col>`` for each summed column and ``position`` (1-based).
-    Bucket edges are approximate quantiles of the order column, so buckets
-    are of similar size whatever the distribution.
+    Buckets are the parts of a range partitioning, so they are of similar size
+    whatever the distribution, and their number follows the number of rows.
     """
     groups = list(groups)
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = df.agg(F.percentile_approx(order, probs, 10000).alias("e")).first()["e"] or []
-    edges = sorted(set(float(e) for e in edges))
-    x = F.col(order)
-    edge_arr = F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<double>")
-    # Bucket = number of edges below the value; descending order flips it.
-    idx = F.size(F.filter(edge_arr, lambda e: e < x))
-    b = (F.lit(len(edges)) - idx) if descending else idx
-    data = df.withColumn("_bucket", b.cast("int"))
+    o = F.col(order).desc() if descending else F.col(order).asc()
+    if buckets is None:
+        df = df.checkpoint()
+        buckets = bucket_count(df.count())
+    # Range bounds come from a sample; written down, so that a recomputed task cannot move a row to another bucket.
+    data = df.repartitionByRange(buckets, *groups, o).withColumn("_bucket", F.spark_partition_id()).checkpoint()
     counts = data.groupBy(*groups, "_bucket").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sums])
+        F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(f"_s_{c}") for c in sums])
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*groups, "_bucket",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+                            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
                             *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sums])
-    o = x.desc() if descending else x.asc()
     within = Window.partitionBy(*groups, "_bucket").orderBy(o).rowsBetween(Window.unboundedPreceding, 0)
     out = data.join(offsets, [*groups, "_bucket"])
-    out = out.withColumn("position", (F.col("_off_n") + F.count(F.lit(1)).over(within)).cast("bigint"))
+    out = out.withColumn("position", (F.col("_rows_before") + F.count(F.lit(1)).over(within)).cast("bigint"))
     for c in sums:
         out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.sum(c).over(within))
-    return out.drop("_bucket", "_off_n", *[f"_off_{c}" for c in sums])
+    return out.drop("_bucket", "_rows_before", *[f"_off_{c}" for c in sums])

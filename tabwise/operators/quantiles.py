@@ -41,8 +41,12 @@ def _inside_brackets(df: DataFrame, values: list[Column], sizes: Sequence[int],
     """The quantiles of those slots (expression, probability) whose bracket holds their neighbours in order."""
     at = [(sizes[i] - 1) * p for i, p in slots]
     ranges = [(math.floor(k) / sizes[i] - slack, (math.floor(k) + 2) / sizes[i] + slack) for k, (i, _) in zip(at, slots)]
-    edges = df.agg(*[F.percentile_approx(values[i], [max(0.0, lo), min(1.0, hi)], accuracy)
-                     for (i, _), (lo, hi) in zip(slots, ranges)]).first()
+    # One sketch per expression gives the edges of all its slots, which follow one another.
+    wanted: dict[int, list[float]] = {}
+    for (i, _), (lo, hi) in zip(slots, ranges):
+        wanted.setdefault(i, []).extend((max(0.0, lo), min(1.0, hi)))
+    flat = [e for found in df.agg(*[F.percentile_approx(values[i], w, accuracy) for i, w in wanted.items()]).first() for e in found]
+    edges = list(zip(flat[::2], flat[1::2]))
     # NaN is the greatest double in Spark's order.
     lows = [F.lit(e[0] if lo > 0 else -math.inf) for e, (lo, _) in zip(edges, ranges)]
     highs = [F.lit(e[1] if hi < 1 else math.nan) for e, (_, hi) in zip(edges, ranges)]

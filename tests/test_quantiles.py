@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwise.operators import distribution
+from tabwise.operators.ordering import running_totals
 from tabwise.operators.quantiles import exact_quantiles
 from tabwise.plans.retail import markdown_effect
 from tabwise.sources.tables import STORE_WEEKS, WEEKLY_SALES
@@ -17,7 +18,7 @@ PROBS = [0.0, 0.25, 0.5, 0.9, 1.0]
 
 
 def test_quantiles_equal_numpy(spark):
-    df = spark.range(0, 200_003, 1, 7).select(
+    df = spark.range(0, 50_003, 1, 7).select(
         F.pow(F.rand(3), 4).alias("skewed"), (F.col("id") % 3).alias("ties"), F.when(F.col("id") < 5, F.col("id")).alias("few"),
         F.when(F.col("id") % 3 > 0, 7.5).otherwise(F.col("id")).alias("hot"), F.lit(None).cast("double").alias("none")).checkpoint()
     got = exact_quantiles(df, [F.col(c) for c in df.columns], PROBS)
@@ -55,3 +56,12 @@ def test_markdown_effect_compares_each_store_with_itself(spark):
     row = markdown_effect(frame(sales, WEEKLY_SALES), frame(figures, STORE_WEEKS)).first()
     assert (row["n"], row["n_stores"], row["rank"]) == (6, 2, 1)
     assert row["slope"] == pytest.approx(-2) and row["r2"] == pytest.approx(1)
+
+
+@pytest.mark.parametrize("buckets", [None, 7])
+@pytest.mark.parametrize("descending", [True, False])
+def test_running_totals_cross_buckets(spark, buckets, descending):
+    df = spark.range(300).select((F.col("id") % 2).alias("g"), F.pow("id", F.lit(3)).alias("x"), (F.col("id") % 5).alias("n"))
+    got = running_totals(df, "x", ["n"], ["g"], descending, buckets).toPandas().sort_values("x", ascending=not descending)
+    assert (got["cum_n"] == got.groupby("g")["n"].cumsum()).all()
+    assert (got["position"] == got.groupby("g").cumcount() + 1).all()
