@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tabwise.llm.tables import in_batches, read_documents
+from tabwise.llm.tables import in_batches, one_row_each, read_documents, with_parts
 from tabwise.llm.words import mix, span_hashes, text_blocks
 
 WINDOW_BYTES = 32
@@ -48,15 +49,15 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        ids, parts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "part"))
         for block in text_blocks(batch.column("text")):
             starts = chunk_starts(block.data, block.offsets)
             ends = np.append(starts[1:], len(block.data))
             doc = np.searchsorted(block.offsets, starts, "right") - 1
             digests = span_hashes(block.data, starts, ends, fold_case=False)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(mix(digests).view(np.int64)), pa.array(ids[block.first + doc].astype(np.int64)),
-                 pa.array((starts - block.offsets[doc]).astype(np.int64)), pa.array((ends - starts).astype(np.int32))], ["digest", "doc_id", "start", "length"])
+                [pa.array(mix(digests).view(np.int64)), pa.array(ids[block.first + doc].astype(np.int64)), pa.array(parts[block.first + doc]),
+                 pa.array((starts - block.offsets[doc]).astype(np.int64)), pa.array((ends - starts).astype(np.int32))], ["digest", "doc_id", "part", "start", "length"])
 
 
 def cut_spans(data: bytes, starts: np.ndarray, ends: np.ndarray, min_bytes: int = 1) -> tuple[bytes, int]:
@@ -82,32 +83,37 @@ def _without_spans(min_bytes: int):
                 rows.append((len(data), len(data) - len(kept), n, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
             if rows:
                 columns = [pa.array(c) for c in zip(*rows)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
+                yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], ["row", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
     return cut
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame, min_bytes: int = 1) -> DataFrame:
-    """Cut byte ranges (``doc_id``, ``start``, ``end``) out of ``docs``.
+    """Cut byte ranges (``doc_id``, ``part``, ``start``, ``end``) out of ``docs``.
 
-    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` of the remaining bytes, and them as
-    ``text``; a character that was cut in two is left out of the text.
+    Returns the columns of ``docs`` but ``part`` and ``text``, and ``n_bytes``, ``n_removed``, ``n_spans``,
+    ``kept_sha256`` of the remaining bytes, and them as ``text``; a character that was cut in two is left out of the text.
     """
-    per_doc = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    return in_batches(docs.select("doc_id", "text").join(per_doc, "doc_id", "left"), _without_spans(min_bytes),
-                      "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, text string")
+    per_text = spans.groupBy("doc_id", "part").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    others = F.struct(*[c for c in docs.columns if c not in ("part", "text")]).alias("row")
+    rows = docs.select("doc_id", "part", "text", others).join(per_text, ["doc_id", "part"], "left").select("row", "text", "spans")
+    schema = StructType([rows.schema["row"]])
+    for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept_sha256", "string"), ("text", "string")):
+        schema.add(name, kind)
+    return in_batches(rows, _without_spans(min_bytes), schema).select("row.*", *schema.names[1:])
 
 
 def remove_repeated_chunks(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
     """Remove passages whose chunks occur earlier: in a document of smaller id, or before in the same one.
 
     ``docs`` needs ``doc_id`` and ``text``.  Null and empty texts come back empty.  Rows without an id stay as they
-    are; rows that share an id are cut alike.
+    are.  Rows with equal id and text count as one document and are cut alike.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    chunks = in_batches(docs.where("doc_id is not null"), _chunks, "digest bigint, doc_id bigint, start bigint, length int")
-    first = chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = chunks.join(first, "digest").where(F.struct("doc_id", "start") > F.col("first"))
-    return remove_spans(docs, later.select("doc_id", "start", (F.col("start") + F.col("length")).alias("end")), min_passage)
+    docs = with_parts(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")))
+    chunks = in_batches(one_row_each(docs).where("doc_id is not null"), _chunks, "digest bigint, doc_id bigint, part bigint, start bigint, length int")
+    place = F.struct("doc_id", "part", "start")
+    first = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = chunks.join(first, "digest").where(place > F.col("first"))
+    return remove_spans(docs.drop("shared"), later.select("doc_id", "part", "start", (F.col("start") + F.col("length")).alias("end")), min_passage)
 
 
 def without_repeated_chunks(spark: SparkSession, base_dir: str) -> DataFrame:

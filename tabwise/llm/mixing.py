@@ -88,5 +88,9 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeat_rare_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep every document once and spend another tenth of the corpus on repeats that even out languages and sources."""
-    copies = mix_sources(with_domain(docs), size=1.1, least_epochs=1, most_epochs=3).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))).select(*docs.columns))
+    # Rows are told apart by id and text, so those without an id or with a shared one are found again.
+    key = F.xxhash64("doc_id", "text")
+    copies = (mix_sources(with_domain(docs).withColumn("doc_id", key), size=1.1, least_epochs=1, most_epochs=3)
+              .groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").alias("_copies")))
+    return (docs.withColumn("_key", key).join(copies, "_key")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))).select(*docs.columns))

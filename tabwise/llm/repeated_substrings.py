@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwise.llm.chunks import remove_spans
-from tabwise.llm.tables import in_batches, read_documents, saved
+from tabwise.llm.tables import in_batches, one_row_each, read_documents, saved, with_parts
 from tabwise.llm.words import mix, span_hashes, text_blocks
 
 REPEAT_BYTES = 100
 ANCHOR_BYTES = 50
 LEFT_BYTES = REPEAT_BYTES - ANCHOR_BYTES
 ROWS_PER_ARRAY = 20_000
+PART_BITS = 32
+"""Texts that share an id are read as parts of one document; positions hold the part above so many bits."""
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -58,7 +60,7 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        ids, parts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "part"))
         for block in text_blocks(batch.column("text"), 1 << 20):
             at, hashes = find_anchors(block.data, block.offsets)
             doc = np.searchsorted(block.offsets, at, "right") - 1
@@ -67,7 +69,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             around = span_hashes(block.data, first, last, fold_case=False) + (at - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             wide = last - first >= REPEAT_BYTES
             anchor, around = hashes[wide].view(np.int64).copy(), (around[wide] >> np.uint64(24)).astype(np.int64)
-            owner, at = ids[block.first + doc[wide]].astype(np.int64), (at - block.offsets[doc])[wide]
+            owner, at = ids[block.first + doc[wide]].astype(np.int64), (at - block.offsets[doc])[wide] + (parts[block.first + doc[wide]] << PART_BITS)
             # Copies of an earlier anchor of this block are settled: they travel under keys of their own, so a
             # passage that many documents share doesn't fill one task.
             order = np.lexsort((at, owner, around, anchor))
@@ -119,7 +121,9 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for doc, text, anchors in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("anchors")):
             if anchors.is_valid:
                 data = text.as_py().encode()
-                rows += [(a["anchor"], doc, a["at"], data[max(0, a["at"] - LEFT_BYTES):a["at"]], data[a["at"]:a["at"] + REPEAT_BYTES]) for a in anchors.as_py()]
+                for a in anchors.as_py():
+                    at = a["at"] & (1 << PART_BITS) - 1
+                    rows.append((a["anchor"], doc, a["at"], data[max(0, at - LEFT_BYTES):at], data[at:at + REPEAT_BYTES]))
         for first in range(0, len(rows), 10_000):
             columns = zip(*rows[first:first + 10_000])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
@@ -191,22 +195,30 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spans(pa.concat_tables(held))
 
 
+def _cut(docs: DataFrame) -> DataFrame:
+    """Cut repeats from the texts of what ``with_parts`` returns, and keep the other columns."""
+    texts = one_row_each(docs.select("doc_id", "text", "part", "shared")).where("doc_id is not null").drop("shared")
+    anchors = in_batches(texts, _anchors, "anchor bigint, around bigint, doc_id bigint, at bigint, covered boolean")
+    sorted_anchors = anchors.repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id", "at")
+    found = saved(in_batches(sorted_anchors, _repeated, "anchor bigint, doc_id bigint, at bigint, covered boolean"))
+
+    part = lambda at: F.shiftright(at, PART_BITS).alias("part")
+    inside = lambda at: F.col(at).bitwiseAND(F.lit((1 << PART_BITS) - 1))
+    ends = found.where("not covered").groupBy("doc_id", part("at")).agg(F.collect_list(F.struct("anchor", "at")).alias("anchors"))
+    around = in_batches(texts.join(ends, ["doc_id", "part"], "left"), _surroundings, "anchor bigint, doc_id bigint, at bigint, before binary, after binary")
+    partial = in_batches(around.repartition("anchor").sortWithinPartitions("anchor"), _covered, "doc_id bigint, start bigint, end bigint")
+    whole = found.where("covered").select("doc_id", part("at"), (inside("at") - LEFT_BYTES).alias("start"), (inside("at") + REPEAT_BYTES).alias("end"))
+    return remove_spans(docs.drop("shared"), whole.unionByName(partial.select("doc_id", part("start"), inside("start").alias("start"), inside("end").alias("end"))))
+
+
 def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     """Remove each byte covered by a 100-byte string that also starts earlier, in a document of smaller id or the same one.
 
     ``docs`` needs ``doc_id`` and ``text``.  Strings overlap freely and are judged on the input.  Null and empty texts
-    come back empty; rows without an id stay as they are.  Returns the columns of ``remove_spans``.
+    come back empty; rows without an id stay as they are.  Rows with equal id and text count as one document and are cut
+    alike.  Returns the columns of ``remove_spans``.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    anchors = in_batches(docs.where("doc_id is not null"), _anchors, "anchor bigint, around bigint, doc_id bigint, at bigint, covered boolean")
-    sorted_anchors = anchors.repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id", "at")
-    found = saved(in_batches(sorted_anchors, _repeated, "anchor bigint, doc_id bigint, at bigint, covered boolean"))
-
-    ends = found.where("not covered").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at")).alias("anchors"))
-    texts = in_batches(docs.join(ends, "doc_id", "left"), _surroundings, "anchor bigint, doc_id bigint, at bigint, before binary, after binary")
-    partial = in_batches(texts.repartition("anchor").sortWithinPartitions("anchor"), _covered, "doc_id bigint, start bigint, end bigint")
-    whole = found.where("covered").select("doc_id", (F.col("at") - LEFT_BYTES).alias("start"), (F.col("at") + REPEAT_BYTES).alias("end"))
-    return remove_spans(docs, whole.unionByName(partial))
+    return _cut(with_parts(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))))
 
 
 def without_repeated_substrings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,7 +227,11 @@ def without_repeated_substrings(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def keep_first_occurrences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``docs`` with repeated strings cut from their texts; documents of which nothing is left go."""
-    kept = remove_repeated_substrings(docs).where("n_removed = 0 or text <> ''").select("doc_id", F.col("text").alias("kept_text"))
-    columns = [F.col("kept_text").alias(c) if c == "text" else F.length("kept_text").cast("bigint").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
-    return docs.join(kept, "doc_id").select(*columns)
+    """``docs`` with repeated strings cut from their texts; documents of which nothing is left go.
+
+    Of rows with equal id and text one stays.  Rows without an id stay as they are.
+    """
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                       F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"))
+    kept = _cut(one_row_each(with_parts(rows))).where("n_removed = 0 or text <> ''")
+    return kept.select(*[F.col("text") if c == "text" else F.length("text").cast("bigint").alias(c) if c == "n_chars" else F.col("rest")[c].alias(c) for c in docs.columns])

@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabwise.session import ensure_checkpoint_dir, ship_package
 from tabwise.sources.tables import table_path
@@ -28,7 +30,29 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def in_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+def with_parts(docs: DataFrame) -> DataFrame:
+    """Add ``part``, which tells the different texts of one ``doc_id`` apart, and ``shared``: whether the id has several rows.
+
+    Rows with equal id and text get the same part.  It is 0 where the id is null or has one text only.
+    """
+    # Written first, so that texts need not be shuffled for the few ids that occur more than once.
+    ids = saved(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"))
+    if ids.isEmpty():
+        return docs.withColumn("part", F.lit(0).cast("bigint")).withColumn("shared", F.lit(False))
+    digest = F.xxhash64("text").alias("digest")
+    texts = docs.select("doc_id", digest).join(ids, "doc_id", "left_semi").distinct()
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("digest")) - 1
+    parts = saved(texts.withColumn("part", place.cast("bigint")))
+    return (docs.select("*", digest).join(parts, ["doc_id", "digest"], "left")
+            .select(*docs.columns, F.coalesce("part", F.lit(0)).alias("part"), F.col("part").isNotNull().alias("shared")))
+
+
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id`` and ``part`` of what ``with_parts`` returns; rows without an id all stay."""
+    return docs.where("not shared").unionByName(docs.where("shared").dropDuplicates(["doc_id", "part"]))
+
+
+def in_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """Run ``function`` over the Arrow record batches of each partition, with this package on every worker."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)

@@ -90,6 +90,19 @@ def test_repeated_substrings_match_a_scan(docs, by_id):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == want
 
 
+def test_stages_keep_rows_with_shared_or_missing_ids(spark):
+    rng = random.Random(8)
+    a, b, c, d, shared = [sentence(rng, 50) for _ in range(5)]
+    rows = [(1, a), (1, a), (2, b + shared), (2, shared + c), (None, d), (None, None), (3, "short"), (3, "short")]
+    rows = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = repeated_substrings.keep_first_occurrences(spark, near_duplicates.first_of_each_group(spark, rows, ""), "")
+    found = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    assert Counter(i for i, _ in found) == {1: 1, 2: 2, None: 2, 3: 1} and {(1, a), (None, d), (None, ""), (3, "short")} <= set(found)
+    assert sum(t.count(shared) for _, t in found) == 1 and all(any(x in t for _, t in found) for x in (b, c))
+    mixed = mixing.repeat_rare_sources(spark, kept, "")
+    assert {(r["doc_id"], r["text"]) for r in mixed.collect()} == set(found)
+
+
 def test_chunks_resist_insertions_and_leave_clean_texts(docs, by_id):
     found = {r["doc_id"]: r for r in chunks.remove_repeated_chunks(docs).collect()}
     assert len(found) == len(by_id) and all(r["n_bytes"] == len(by_id[i].encode()) for i, r in found.items())
