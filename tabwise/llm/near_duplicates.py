@@ -9,7 +9,7 @@ pairs.  The sketches, corrected for chance collisions, rule out pairs that are
 clearly too far apart; the others are confirmed on their full sets.  Members of
 one bucket that still lie in different components are then paired with each
 other, so no link inside a bucket is lost.  At a similarity of 0.85 a pair shares
-no bucket with a probability of about 3e-7.
+no bucket with a probability of about 3e-7, at 0.8 of about 6e-5.
 """
 
 from __future__ import annotations
@@ -253,7 +253,7 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each near-duplicate group."""
-    groups = near_duplicate_groups(docs)
+    """Keep one document, that with the smallest id, of each group linked by a similarity of 0.8 or more."""
+    groups = near_duplicate_groups(docs, percent=80)
     dropped = groups.where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti")

@@ -65,6 +65,15 @@ def test_near_duplicate_components(docs, by_id):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == {i: (len(sets[i]), c, c == i) for i, c in label.items()}
 
 
+def test_stage_drops_copies_from_four_fifths_up(spark):
+    base = [f"w{k}" for k in range(204)]
+    near, far = [*base[:183], *(f"x{k}" for k in range(21))], [*base[:170], *(f"y{k}" for k in range(34))]
+    sets = [shingles(" ".join(t)) for t in (base, near, far)]
+    assert 0.8 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.85 and len(sets[0] & sets[2]) / len(sets[0] | sets[2]) < 0.8
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((base, near, far))], "doc_id bigint, text string")
+    assert {r["doc_id"] for r in near_duplicates.first_of_each_group(spark, docs, "").collect()} == {0, 2}
+
+
 def test_sketch_estimate_is_close():
     rng = np.random.default_rng(1)
     values = rng.integers(0, 2**63, 5000).astype(np.uint64) * np.uint64(2)
