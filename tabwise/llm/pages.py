@@ -24,19 +24,30 @@ TEMPLATE_PAGES = 10
 """A host needs this many pages with an element before it can count as a template."""
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var".split())
 _DROPPED = frozenset("nav footer aside form head noscript template iframe svg button select dialog menu object canvas".split())
 _DROPPED_NAMES = frozenset("""ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies
-    disclaimer footer menu nav navigation newsletter notice popup promo search share sidebar social sponsored""".split())
+    disclaimer footer menu nav navigation newsletter notice popup promo search share sidebar social sponsored
+    ad-banner ad-container ad-slot ad-wrapper comment-list comments-area cookie-banner cookie-bar cookie-consent cookie-notice left-sidebar main-menu
+    main-nav main-navigation nav-bar nav-menu newsletter-signup page-footer right-sidebar search-box search-form share-buttons side-bar sidebar-left
+    sidebar-right site-footer site-nav site-navigation social-links social-share""".split())
+"""Whole class names, ids and roles; a name that only contains one of them, such as has-sidebar, says nothing about its own element."""
+_NEVER_BY_NAME = frozenset("html body main article".split())
+_SECTIONS = frozenset("section h1 h2 h3 h4 h5 h6".split())
 _MAIN = frozenset(("article", "main"))
 
 
 def _is_dropped(tag: str, attributes: str, in_main: bool) -> bool:
     if tag in _DROPPED or tag == "header" and not in_main:
         return True
-    return bool(attributes) and any(_DROPPED_NAMES.intersection(re.split(r"[\s_-]+", (a or b or c).lower())) for a, b, c in _NAMES.findall(attributes))
+    if not attributes or tag in _NEVER_BY_NAME:
+        return False
+    # The id of a heading, or of a section of the article, is a link target made from its title.
+    titled = tag in _SECTIONS and (in_main or tag != "section")
+    return any(not _DROPPED_NAMES.isdisjoint((a or b or c).lower().replace("_", "-").split())
+               for kind, a, b, c in _NAMES.findall(attributes) if not (titled and kind.lower() == "id"))
 
 
 def page_blocks(page: str) -> list[tuple[str, list[int]]]:

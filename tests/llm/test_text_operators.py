@@ -214,6 +214,14 @@ def test_page_texts(spark):
     assert found == {i: f"T & {i}\nOne two three {i}" for i in range(12)} | {20: "", 21: "Plain <text>", 22: ""}
 
 
+def test_names_drop_only_their_own_element():
+    page = ("<html class='no-ads'><body class='single has-sidebar menu'><div class='box cookie_banner'>We bake</div><main id='search'><article class='share'>"
+            "<h2 id='search'>Methods</h2><section id='market-share'>One</section><section id='comments'>Two</section><div data-id='ad' class='ad-free'>Three</div>"
+            "<div class='wide ad'>Buy</div><section class='comments'>First!</section></article></main></body></html>")
+    assert [text for text, _ in pages.page_blocks(page)] == ["Methods", "One", "Two", "Three"]
+    assert [text for text, _ in pages.page_blocks("<body class='has-sidebar'><p>Text<div id='sidebar'>Links</div>")] == ["Text"]
+
+
 def test_vector_search_is_exact(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, rng.normal(size=8).round(2).tolist()) for i in range(300)] + [(300, [0.5] * 8), (301, [0.5] * 8), (302, None), (303, [None] * 8), (304, [math.nan] * 8)]
