@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabwise.llm.tables import in_batches, read_documents
 from tabwise.llm.words import LOWER, Words, find_words, span_hashes, text_blocks
@@ -30,15 +31,23 @@ BLOCK_BYTES = 1 << 20
 UNKNOWN = "und"
 MIN_SCORE = 0.3
 """Below this mean probability no language stands out; texts that switch between two languages lie above it."""
+COMMON_SHARE = 0.9
+MIN_FAMILIAR = 0.5
+"""Texts below this familiarity are in none of the learned languages; see ``familiarity``."""
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
+_SPELLING = np.where(_LETTER | (np.arange(256) > 127), LOWER, 32).astype(np.uint8)
 
 
 class Tagger(NamedTuple):
     labels: list[str]
     weights: np.ndarray
     transitions: np.ndarray
+    common: np.ndarray
+    """By label and trigram id: whether the trigram is among those that make up most of the language's training texts."""
+    usual: np.ndarray
+    """Mean share of such trigrams in a training text of each language, counting only those that other texts hold too."""
 
 
 def word_features(data: np.ndarray, words: Words) -> np.ndarray:
@@ -99,11 +108,53 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -
     return both.transpose(1, 0, 2).reshape(-1, n)[at], pairs
 
 
+def spelling_trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of letters inside the texts, and the hashed trigram around each; all but letters counts as blank."""
+    spelt = _SPELLING[data]
+    inner = spelt != 32
+    inner[offsets[:-1][offsets[:-1] < len(data)]] = False
+    inner[offsets[1:][offsets[1:] > 0] - 1] = False
+    at = np.flatnonzero(inner)
+    return at, trigram_features(spelt)[at - 1] if len(at) else at
+
+
+def common_trigrams(texts: list[str], languages: list[str], labels: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ``common`` and ``usual`` fields of a tagger."""
+    common, usual = np.zeros((len(labels), 1 << TABLE_BITS), bool), np.zeros(len(labels))
+    for k, label in enumerate(labels):
+        found = []
+        for text, language in zip(texts, languages):
+            if language == label:
+                data = np.frombuffer(text.encode(), np.uint8)
+                found.append(spelling_trigrams(data, np.array([0, len(data)]))[1])
+        counts = np.bincount(np.concatenate(found), minlength=1 << TABLE_BITS)
+        order = np.argsort(-counts, kind="stable")
+        before = np.cumsum(counts[order]) - counts[order]
+        common[k, order[(before < COMMON_SHARE * counts.sum()) & (counts[order] > 0)]] = True
+        texts_with = np.bincount(np.concatenate([np.unique(x) for x in found]), minlength=1 << TABLE_BITS)
+        shares = [(common[k] & (texts_with > 1))[x].mean() for x in found if len(x)]
+        usual[k] = np.mean(shares) if shares else 0
+    return common, usual
+
+
+def familiarity(tagger: Tagger, data: np.ndarray, offsets: np.ndarray, words: Words, labels: np.ndarray) -> np.ndarray:
+    """How much of each text is spelt as in the language of its words, relative to that language's training texts.
+
+    Unlike the label probabilities this is not shared out among the languages, so text in a language that was not
+    learned scores low.  Each word is held against its own label, so texts may switch languages.  Without trigrams it is 1.
+    """
+    at, trigrams = spelling_trigrams(data, offsets)
+    label = labels[np.searchsorted(words.starts, at, "right") - 1] if len(at) else at
+    sums = [np.concatenate(([0], np.cumsum(x)))[np.searchsorted(at, offsets)] for x in (tagger.common[label, trigrams], tagger.usual[label])]
+    known, expected = np.diff(sums[0]), np.diff(sums[1])
+    return np.where(expected > 0, known / np.where(expected > 0, expected, 1), 1.0)
+
+
 def train_tagger(texts: list[str], languages: list[str], epochs: int = EPOCHS, docs_per_step: int = 24) -> Tagger:
     """Fit the field by stochastic gradient steps; every word of a text carries the text's language."""
     labels = sorted(set(languages))
     n, rng = len(labels), np.random.default_rng(0)
-    tagger = Tagger(labels, np.zeros((1 << TABLE_BITS, n), np.float32), np.zeros((n, n)))
+    tagger = Tagger(labels, np.zeros((1 << TABLE_BITS, n), np.float32), np.zeros((n, n)), *common_trigrams(texts, languages, labels))
     squares, square_steps = np.full(tagger.weights.shape, 1e-2, np.float32), np.full((n, n), 1.0)
     for _ in range(epochs if n > 1 else 0):
         order = rng.permutation(len(texts))
@@ -140,9 +191,10 @@ def _label(tagger: Tagger):
         for batch in batches:
             for block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 words, n = find_words(block.data, block.offsets), block.last - block.first
-                total = np.zeros((n, len(tagger.labels)))
+                total, familiar = np.zeros((n, len(tagger.labels))), np.ones(n)
                 if len(words.starts) and tagger.labels:
                     found, _ = marginals(emissions(tagger, block.data, words), tagger.transitions, words.bounds)
+                    familiar = familiarity(tagger, block.data, block.offsets, words, found.argmax(1))
                     sums = np.vstack((np.zeros(len(tagger.labels)), np.cumsum(found, 0)))
                     total = (sums[words.bounds[1:]] - sums[words.bounds[:-1]]) / np.maximum(np.diff(words.bounds), 1)[:, None]
                 letters = np.concatenate(([0], np.cumsum(_LETTER[block.data])))[block.offsets]
@@ -154,24 +206,29 @@ def _label(tagger: Tagger):
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(block.first, n) for c in batch.columns[:-1]),
                      pa.array([tagger.labels[b] if ok else UNKNOWN for b, ok in zip(best, known)], pa.string()),
-                     pa.array(np.where(known, total.max(1, initial=0), 0).clip(0, 1))], [*batch.schema.names[:-1], "lang_pred", "score"])
+                     pa.array(np.where(known, total.max(1, initial=0), 0).clip(0, 1)), pa.array(familiar)], [*batch.schema.names[:-1], "lang_pred", "score", "familiarity"])
     return label
 
 
-def predict_languages(docs: DataFrame, learn_from: Column, docs_per_language: int = DOCS_PER_LANGUAGE) -> DataFrame:
-    """Predict the language of every text of ``docs``, learning from rows where ``learn_from`` holds and ``lang`` is known.
-
-    Returns ``doc_id``, ``lang_pred`` and ``score`` (the mean probability of that language over the words) for every
-    row.  Texts that are null or have no letter get ``und`` and 0, as do all texts where nothing can be learned.
-    """
+def learn_languages(docs: DataFrame, learn_from: Column, docs_per_language: int = DOCS_PER_LANGUAGE) -> Tagger:
+    """Fit a tagger on rows of ``docs`` where ``learn_from`` holds and ``lang`` is known."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (docs.where(learn_from & F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
               .select("lang", "doc_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language))
     ids = [r["doc_id"] for r in chosen.select("doc_id").distinct().collect()]
     sample = docs.where(F.col("doc_id").isin(ids) & learn_from & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang").collect() if ids else []
-    tagger = train_tagger([r["text"] for r in sample], [r["lang"] for r in sample])
+    return train_tagger([r["text"] for r in sample], [r["lang"] for r in sample])
+
+
+def predict_languages(docs: DataFrame, learn_from: Column, docs_per_language: int = DOCS_PER_LANGUAGE) -> DataFrame:
+    """Predict the language of every text of ``docs``, learning from rows where ``learn_from`` holds and ``lang`` is known.
+
+    Returns ``doc_id``, ``lang_pred``, ``score`` (the mean probability of that language over the words) and
+    ``familiarity`` for every row.  Texts that are null or have no letter get ``und`` and 0, as do all texts where nothing can be learned.
+    """
+    tagger = learn_languages(docs, learn_from, docs_per_language)
     return in_batches(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")),
-                      _label(tagger), "doc_id bigint, lang_pred string, score double")
+                      _label(tagger), "doc_id bigint, lang_pred string, score double, familiarity double")
 
 
 def _fold(parts: int) -> Column:
@@ -185,6 +242,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep documents whose words mostly belong to one learned language; texts without letters go."""
-    rejected = predict_languages(docs, F.lit(True)).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < MIN_SCORE)).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    """Keep documents in the learned languages; texts without letters and those in any other language go."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").cast("string").alias("text"))
+    schema = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double").add("familiarity", "double")
+    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE) & (F.col("familiarity") >= MIN_FAMILIAR)
+    return in_batches(rows, _label(learn_languages(docs, F.lit(True))), schema).where(known).select("row.*")

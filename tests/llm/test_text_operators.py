@@ -154,6 +154,16 @@ def test_languages_of_held_out_texts(spark):
     assert [found[i]["lang_pred"] for i in (900, 901, 903, 904)] == ["und", "und", "und", "xx"] and all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_stage_drops_languages_that_were_not_learned(spark):
+    rng = random.Random(6)
+    foreign = " ".join("".join(rng.choice("bcdfglmpu") for _ in range(rng.randint(2, 7))) for _ in range(60))
+    rows = [(i, sentence(rng, 60, lang), lang) for i, lang in enumerate(["en", "xx"] * 40)]
+    rows += [(100, foreign, None), (None, foreign, None), (0, foreign, None), (101, sentence(rng, 40, "en") + " " + sentence(rng, 40, "xx"), None),
+             (None, sentence(rng, 60, "en"), None), (102, None, "en")]
+    kept = languages.with_known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter(r for r in rows if r[1] not in (foreign, None))
+
+
 def test_text_scores(docs, by_id):
     found = {r["doc_id"]: r for r in language_model.score_texts(docs, F.col("doc_id") % 2 == 0).collect()}
     tokens = {i: [*words(t), None] for i, t in by_id.items()}
