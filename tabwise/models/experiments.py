@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from tabwise.models import zoo
 from tabwise.models.knn import knn_scores
-from tabwise.models.tuning import Candidate, best, grid_search
+from tabwise.models.trees import Ensemble
+from tabwise.models.tuning import Candidate, ensemble_scores, grid_search
 from tabwise.operators import curves, sampling, scaling
 from tabwise.operators.smote import smote
 
@@ -75,33 +76,27 @@ def knn_candidates(ks: Sequence[int] = (2, 3, 4, 5, 6, 7), metrics: Sequence[str
 
 
 def gbt_candidates(depths=(2, 3, 4, 5), leaves=(2, 3, 4, 5, 6), trees: int = 100, rate: float = 0.1):
-    return [Candidate("gbt", {"max_depth": d, "min_leaf": l},
-                      (lambda n, d=d, l=l: zoo.gbt_classifier(d, l, trees, rate)), (d, l))
-            for d in depths for l in leaves]
+    """Gradient-boosted trees whose splits follow the first derivative of the loss."""
+    return [Candidate("gbt", {"max_depth": d, "min_leaf": l}, order=(d, l), ensemble=Ensemble(trees, d, rate, l)) for d in depths for l in leaves]
 
 
 def forest_candidates(impurities=("gini", "entropy"), depths=(2, 3, 4, 5), leaves=(2, 3, 4, 5, 6), trees: int = 100):
-    return [Candidate("forest", {"impurity": i, "max_depth": d, "min_leaf": l},
-                      (lambda n, i=i, d=d, l=l: zoo.forest_classifier(i, d, l, trees)),
-                      (0 if i == "gini" else 1, d, l))
-            for i in impurities for d in depths for l in leaves]
+    """Random forests that try the square root of the features at each split."""
+    return [Candidate("forest", {"impurity": i, "max_depth": d, "min_leaf": l}, order=(k, d, l),
+                      ensemble=Ensemble(trees, d, min_leaf=l, worth=("second", "entropy")[k], bagged=True, features_per_split=0))
+            for k, i in enumerate(impurities) for d in depths for l in leaves]
 
 
 def boosted_candidates(depths=(2, 3, 4, 5), rates=(0.01, 0.1, 0.2), trees=(100, 200)):
-    return [Candidate("boosted", {"max_depth": d, "learning_rate": r, "n_trees": t},
-                      (lambda n, d=d, r=r, t=t: zoo.boosted_classifier(d, r, t)), (d, r, t))
+    """Boosted trees with second-order gain and a penalty on leaf values."""
+    return [Candidate("boosted", {"max_depth": d, "learning_rate": r, "n_trees": t}, order=(d, r, t), ensemble=zoo.second_order(t, d, r))
             for d in depths for r in rates for t in trees]
 
 
-# Compact sub-grids used where many treatments are tuned in one job.
-def compact_candidates() -> dict[str, list[Candidate]]:
-    return {
-        "logistic": logistic_candidates(),
-        "knn": knn_candidates(),
-        "gbt": gbt_candidates(depths=(2, 3), leaves=(2,)),
-        "forest": forest_candidates(impurities=("gini", "entropy"), depths=(5,), leaves=(2,)),
-        "boosted": boosted_candidates(depths=(3,), rates=(0.1, 0.2), trees=(100,)),
-    }
+def all_candidates() -> dict[str, list[Candidate]]:
+    """The whole grid of each classifier."""
+    return {"logistic": logistic_candidates(), "knn": knn_candidates(), "gbt": gbt_candidates(), "forest": forest_candidates(),
+            "boosted": boosted_candidates()}
 
 
 # ---------------------------------------------------------------- fitting and scoring
@@ -126,6 +121,9 @@ def oversample(train: DataFrame, k: int = 5, seed: int = SEED) -> DataFrame:
 
 def score_model(c: Candidate, train: DataFrame, test: DataFrame) -> DataFrame:
     """Fit candidate on ``train`` and return (id, label, probability, prediction) for ``test``."""
+    if c.ensemble is not None:
+        scored = ensemble_scores([(train, test)], [c.ensemble])
+        return scored.select("id", "label", F.col("score").alias("probability"), (F.col("score") > 0.5).cast("int").alias("prediction"))
     if c.build is None:
         s = knn_scores(test.select("id", F.col("features_arr").alias("features"), "label"),
                        train.select("id", F.col("features_arr").alias("features"), "label"),
@@ -214,8 +212,8 @@ def experiment_table(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def tuned_models(frame: ModelFrame, grids: dict[str, list[Candidate]] | None = None) -> dict[str, Candidate]:
-    """Best candidate per model on the plain training rows (compact grids by default)."""
-    grids = grids or compact_candidates()
+    """Best candidate per model on the plain training rows (whole grids by default)."""
+    grids = grids or all_candidates()
     everything = [c for cands in grids.values() for c in cands]
     results = grid_search(frame.train, everything)
     out = {}

@@ -17,11 +17,12 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwise.models.ensembles import held_out_scores
 from tabwise.models.knn import knn_scores
+from tabwise.models.trees import Ensemble
 
 # Takes training and held-out rows and returns both as the models shall see them.
 Treatment = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
@@ -29,22 +30,18 @@ Treatment = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
 @dataclass
 class Candidate:
-    """One point of a grid: its parameters and a factory for the estimator (None for kNN)."""
+    """One point of a grid: its parameters and either a factory for the MLlib estimator, a tree ensemble, or neither (kNN)."""
 
     model: str
     params: dict
     build: Callable[[int], object] | None = None
     order: tuple = field(default_factory=tuple)
+    ensemble: Ensemble | None = None
 
     def label(self) -> str:
         return json.dumps(self.params, sort_keys=True)
 
 
-def probability_of_one(predictions: DataFrame) -> DataFrame:
-    """Add ``p1``, the predicted probability of class 1."""
-    return predictions.withColumn("p1", vector_to_array(F.col("probability"))[1])
-
-
 def _fit_score(c: Candidate, train: DataFrame, valid: DataFrame, n_train: int) -> float:
     model = c.build(n_train)
     pred = model.fit(train).transform(valid)
@@ -69,6 +66,17 @@ def _knn_fold_scores(knn: Sequence[Candidate], train: DataFrame, valid: DataFram
     return out
 
 
+def ensemble_scores(folds: Sequence[tuple[DataFrame, DataFrame]], ensembles: Sequence[Ensemble]) -> DataFrame:
+    """Fit all ensembles on the first table of each pair and score the second; ``set`` is the pair's number."""
+    rows = None
+    for number, pair in enumerate(folds):
+        for df, train in zip(pair, (True, False)):
+            weight = F.col("weight") if "weight" in df.columns else F.lit(1.0)
+            part = df.select(F.lit(number).alias("set"), "id", F.lit(train).alias("train"), "label", weight.alias("weight"), F.col("features_arr").alias("features"))
+            rows = part if rows is None else rows.unionByName(part)
+    return held_out_scores(rows.checkpoint(), ensembles)
+
+
 def grid_search(data: DataFrame, candidates: Sequence[Candidate], n_folds: int = 5, fold_col: str = "fold",
                 treat: Treatment | None = None, parallelism: int = 8) -> list[dict]:
     """Mean and standard deviation of fold accuracy for every candidate.
@@ -88,14 +96,21 @@ def grid_search(data: DataFrame, candidates: Sequence[Candidate], n_folds: int =
         folds.append((train, valid, train.count()))
     scores: dict[tuple[int, int], float] = {}
     mllib = [(i, c) for i, c in enumerate(candidates) if c.build is not None]
-    knn = [(i, c) for i, c in enumerate(candidates) if c.build is None]
+    knn = [(i, c) for i, c in enumerate(candidates) if c.build is None and c.ensemble is None]
+    trees = [i for i, c in enumerate(candidates) if c.ensemble is not None]
     metrics = sorted({c.params["metric"] for _, c in knn})
-    # One job per (MLlib candidate, fold) and per (fold, kNN metric); all share one pool.
-    jobs = [("fit", i, f) for i, _ in mllib for f in range(n_folds)]
+    # One job for all tree ensembles, and one per (MLlib candidate, fold) and (fold, kNN metric); all share one pool.
+    jobs = [("trees", None, None)] if trees else []
+    jobs += [("fit", i, f) for i, _ in mllib for f in range(n_folds)]
     jobs += [("knn", m, f) for m in metrics for f in range(n_folds)]
 
     def run(job):
         kind, what, f = job
+        if kind == "trees":
+            right = (F.col("score") > 0.5) == (F.col("label") == 1)
+            scored = ensemble_scores([pair[:2] for pair in folds], [candidates[i].ensemble for i in trees])
+            return {(trees[r["candidate"]], r["set"]): r["accuracy"] for r in
+                    scored.groupBy("set", "candidate").agg(F.avg(right.cast("double")).alias("accuracy")).collect()}
         train, valid, n_train = folds[f]
         if kind == "fit":
             return {(what, f): _fit_score(candidates[what], train, valid, n_train)}
@@ -110,7 +125,7 @@ def grid_search(data: DataFrame, candidates: Sequence[Candidate], n_folds: int =
             scores.update(part)
     results = []
     for i, c in enumerate(candidates):
-        accs = [scores[(i, f)] for f in range(n_folds)]
+        accs = [scores.get((i, f), math.nan) for f in range(n_folds)]
         mean = sum(accs) / len(accs)
         std = math.sqrt(sum((a - mean) ** 2 for a in accs) / len(accs))
         results.append({"index": i, "model": c.model, "params": c.params, "mean_accuracy": mean,

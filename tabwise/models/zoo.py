@@ -1,17 +1,16 @@
-"""MLlib estimator presets with every parameter set explicitly.
+"""Model presets with every parameter set explicitly.
 
-MLlib defaults (20 trees, depth 5, 32 bins) differ from the usual
-single-machine defaults, so each preset states its values.  The "boosted"
-presets are gradient-boosted trees with the deeper, faster-learning settings
-of second-order boosting libraries; MLlib's trees use first-order gradients
-and no leaf penalty, so they approximate rather than reproduce such models.
+Linear models, the network and the single tree are MLlib estimators, whose defaults
+differ from the usual single-machine ones.  Forests and boosted trees are settings of
+``models.trees.Ensemble``.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier,
-                                       RandomForestClassifier)
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+
+from tabwise.models.trees import NO_LIMIT, Ensemble
 
 FEATURES = "features"
 LABEL = "label"
@@ -28,22 +27,9 @@ def logistic(c: float, n_rows: int, max_iter: int = 500, tol: float = 1e-10) ->
                               maxIter=max_iter, tol=tol, family="binomial")
 
 
-def gbt_classifier(max_depth: int = 3, min_leaf: int = 1, trees: int = 100, rate: float = 0.1,
-                   seed: int = 42) -> GBTClassifier:
-    return GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, maxDepth=max_depth, minInstancesPerNode=min_leaf,
-                         maxIter=trees, stepSize=rate, maxBins=64, seed=seed, checkpointInterval=10)
-
-
-def forest_classifier(impurity: str = "gini", max_depth: int = 5, min_leaf: int = 1, trees: int = 100,
-                      seed: int = 42) -> RandomForestClassifier:
-    return RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, impurity=impurity, maxDepth=max_depth,
-                                  minInstancesPerNode=min_leaf, numTrees=trees, featureSubsetStrategy="sqrt",
-                                  maxBins=64, seed=seed)
-
-
-def boosted_classifier(max_depth: int = 6, rate: float = 0.3, trees: int = 100, seed: int = 42) -> GBTClassifier:
-    return GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, maxDepth=max_depth, stepSize=rate, maxIter=trees,
-                         maxBins=64, seed=seed, checkpointInterval=10)
+def second_order(trees: int = 100, depth: int = 6, rate: float = 0.3, loss: str = "logistic") -> Ensemble:
+    """Boosted trees that weigh splits by curvature, shrink leaf values, and ask for a curvature of 1 on each side of a split."""
+    return Ensemble(trees, depth, rate, loss=loss, worth="second", penalty=1.0, min_curvature=1.0)
 
 
 def mlp_classifier(n_inputs: int, hidden: int = 18, max_iter: int = 200, seed: int = 42) -> MultilayerPerceptronClassifier:
@@ -62,17 +48,14 @@ def tree_regressor(max_depth: int = 30, seed: int = 42) -> DecisionTreeRegressor
     return DecisionTreeRegressor(featuresCol=FEATURES, labelCol=LABEL, maxDepth=max_depth, maxBins=64, seed=seed)
 
 
-def forest_regressor(trees: int = 200, max_depth: int = 10, seed: int = 42) -> RandomForestRegressor:
-    """200 trees, one third of the features tried per split (MLlib's regression default)."""
-    return RandomForestRegressor(featuresCol=FEATURES, labelCol=LABEL, numTrees=trees, maxDepth=max_depth,
-                                 featureSubsetStrategy="onethird", maxBins=64, seed=seed)
+def forest_regressor(trees: int = 200) -> Ensemble:
+    """Trees without a limit of depth on resampled rows; every split may use every feature."""
+    return Ensemble(trees, NO_LIMIT, loss="squared", worth="second", bagged=True)
 
 
-def gbt_regressor(trees: int = 300, max_depth: int = 3, rate: float = 0.1, seed: int = 42) -> GBTRegressor:
-    return GBTRegressor(featuresCol=FEATURES, labelCol=LABEL, maxIter=trees, maxDepth=max_depth, stepSize=rate,
-                        maxBins=64, seed=seed, checkpointInterval=10)
+def gbt_regressor(trees: int = 300, max_depth: int = 3, rate: float = 0.1) -> Ensemble:
+    return Ensemble(trees, max_depth, rate, loss="squared")
 
 
-def boosted_regressor(trees: int = 300, max_depth: int = 6, rate: float = 0.3, seed: int = 42) -> GBTRegressor:
-    return GBTRegressor(featuresCol=FEATURES, labelCol=LABEL, maxIter=trees, maxDepth=max_depth, stepSize=rate,
-                        maxBins=64, seed=seed, checkpointInterval=10)
+def boosted_regressor(trees: int = 300, max_depth: int = 6, rate: float = 0.3) -> Ensemble:
+    return second_order(trees, max_depth, rate, "squared")

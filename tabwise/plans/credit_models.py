@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwise.models import zoo
-from tabwise.models.experiments import (SEED, Candidate, ModelFrame, boosted_candidates, compact_candidates,
+from tabwise.models.experiments import (SEED, Candidate, ModelFrame, boosted_candidates, all_candidates,
                                         network_metrics, network_test_scores,
                                         experiment_table, forest_candidates, gbt_candidates, knn_candidates,
                                         logistic_candidates, project_frame, run_treatment, score_model,
@@ -77,7 +77,7 @@ def credit_boosted_grid(spark: SparkSession, base: str) -> DataFrame:
 def credit_default_experiments(spark: SparkSession, base: str) -> DataFrame:
     """Five tuned classifiers under plain, PCA, SMOTE and SMOTE + PCA treatments, scored on test rows."""
     frame = credit_frame(spark, base)
-    grids = compact_candidates()
+    grids = all_candidates()
     rows = []
     for treatment, fr in (("plain", frame), ("pca", project_frame(frame)), ("smote", frame), ("smote_pca", frame)):
         rows += run_treatment(fr, treatment, grids)
