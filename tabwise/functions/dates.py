@@ -40,12 +40,11 @@ def weekday_number(d: Column) -> Column:
     return (F.weekday(d) + 1).cast("int")
 
 
-def holiday_week(friday: Column) -> Column:
-    """True when the week ending on this Friday (Saturday .. Friday) holds a sales holiday.
+def holiday_name(friday: Column) -> Column:
+    """Sales holiday in the week ending on this Friday (Saturday .. Friday), or null.
 
-    Holidays: Super Bowl (first Sunday of February), Labor Day (first Monday
-    of September), Thanksgiving (fourth Thursday of November) and Christmas
-    (25 December).
+    ``super_bowl`` is the first Sunday of February, ``labor_day`` the first Monday of
+    September, ``thanksgiving`` the fourth Thursday of November, ``christmas`` 25 December.
     """
     sunday, monday, thursday = F.date_sub(friday, 5), F.date_sub(friday, 4), F.date_sub(friday, 1)
     saturday = F.date_sub(friday, 6)
@@ -55,4 +54,9 @@ def holiday_week(friday: Column) -> Column:
     xmas_a = F.make_date(F.year(saturday), F.lit(12), F.lit(25))
     xmas_b = F.make_date(F.year(friday), F.lit(12), F.lit(25))
     christmas = xmas_a.between(saturday, friday) | xmas_b.between(saturday, friday)
-    return super_bowl | labor_day | thanksgiving | christmas
+    return F.when(super_bowl, "super_bowl").when(labor_day, "labor_day").when(thanksgiving, "thanksgiving").when(christmas, "christmas")
+
+
+def holiday_week(friday: Column) -> Column:
+    """True when the week ending on this Friday (Saturday .. Friday) holds a sales holiday."""
+    return holiday_name(friday).isNotNull()

@@ -27,8 +27,3 @@ def round_half_even(x: Column, digits: int = 2) -> Column:
 def days_to_years(days: Column) -> Column:
     """Whole years from a negative day offset: ceil(days / -365.25)."""
     return F.ceil(days / F.lit(-365.25))
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is 0 or null."""
-    return F.try_divide(num, den)

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tabwise.models import zoo
 from tabwise.models.knn import knn_scores
 from tabwise.models.trees import Ensemble
-from tabwise.models.tuning import Candidate, ensemble_scores, grid_search
+from tabwise.models.tuning import Candidate, Treatment, ensemble_scores, fit_estimator, grid_search
 from tabwise.operators import curves, sampling, scaling
 from tabwise.operators.smote import smote
 
@@ -129,8 +129,7 @@ def score_model(c: Candidate, train: DataFrame, test: DataFrame) -> DataFrame:
                        train.select("id", F.col("features_arr").alias("features"), "label"),
                        [c.params["k"]], metric=c.params["metric"])
         return (test.select("id", "label").join(s.select("id", F.col("score").alias("probability"), "prediction"), "id"))
-    model = c.build(train.count()).fit(train)
-    pred = model.transform(test)
+    pred = fit_estimator(c, train, train.count()).transform(test)
     return pred.select("id", "label", vector_to_array(F.col("probability"))[1].alias("probability"),
                        F.col("prediction").cast("int").alias("prediction"))
 
@@ -211,11 +210,11 @@ def experiment_table(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame([tuple(r[c] for c in EXPERIMENT_COLUMNS) for r in rows], EXPERIMENT_SCHEMA)
 
 
-def tuned_models(frame: ModelFrame, grids: dict[str, list[Candidate]] | None = None) -> dict[str, Candidate]:
-    """Best candidate per model on the plain training rows (whole grids by default)."""
+def tuned_models(frame: ModelFrame, grids: dict[str, list[Candidate]] | None = None, treat: Treatment | None = None) -> dict[str, Candidate]:
+    """Best candidate per model on the training rows (whole grids by default); ``treat`` as for ``grid_search``."""
     grids = grids or all_candidates()
     everything = [c for cands in grids.values() for c in cands]
-    results = grid_search(frame.train, everything)
+    results = grid_search(frame.train, everything, treat=treat)
     out = {}
     for model in grids:
         mine = [r for r in results if r["model"] == model]

@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +43,24 @@ class Candidate:
         return json.dumps(self.params, sort_keys=True)
 
 
+def balanced(train: DataFrame, held_out: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Weigh each training row so that all classes count the same and the weights add up to the number of rows."""
+    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    total = sum(counts.values())
+    weight = F.coalesce(*(F.when(F.col("label") == c, F.lit(total / (len(counts) * n))) for c, n in counts.items()), F.lit(1.0))
+    return train.withColumn("weight", weight), held_out
+
+
+def fit_estimator(c: Candidate, train: DataFrame, n_train: int) -> Model:
+    """Fit an MLlib candidate, with the rows' weights where they have any."""
+    estimator = c.build(n_train)
+    if "weight" in train.columns:
+        estimator = estimator.setWeightCol("weight")
+    return estimator.fit(train)
+
+
 def _fit_score(c: Candidate, train: DataFrame, valid: DataFrame, n_train: int) -> float:
-    model = c.build(n_train)
-    pred = model.fit(train).transform(valid)
+    pred = fit_estimator(c, train, n_train).transform(valid)
     row = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()
     return float(row["a"]) if row["a"] is not None else float("nan")
 

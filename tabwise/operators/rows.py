@@ -15,8 +15,3 @@ def explode_structs(df: DataFrame, structs: Sequence[Column], keep: Sequence[str
     without another scan.
     """
     return df.select(*keep, F.inline(F.array(*structs)))
-
-
-def quote(name: str) -> str:
-    """Backtick-quote a column name for use in expressions."""
-    return "`" + name.replace("`", "``") + "`"

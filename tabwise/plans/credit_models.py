@@ -8,6 +8,8 @@ only; test rows are scored once by the refitted best model.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from tabwise.models.experiments import (SEED, Candidate, ModelFrame, boosted_can
                                         experiment_table, forest_candidates, gbt_candidates, knn_candidates,
                                         logistic_candidates, project_frame, run_treatment, score_model,
                                         tuned_models)
-from tabwise.models.tuning import grid_search
+from tabwise.models.trees import NO_LIMIT, Ensemble
+from tabwise.models.tuning import balanced, grid_search
 from tabwise.operators import curves, scaling
 from tabwise.models.experiments import prepare
 from tabwise.operators.smote import smote
@@ -127,6 +130,30 @@ def credit_holdout_report(spark: SparkSession, base: str) -> DataFrame:
                                    ["model"])
 
 
+def credit_balanced_weight_models(spark: SparkSession, base: str) -> DataFrame:
+    """Test report of a logistic model and a forest that were tuned and fitted with balanced class weights."""
+    frame = credit_frame(spark, base)
+    train, test = balanced(frame.train, frame.test)
+    grids = {"logistic": logistic_candidates(), "forest": forest_candidates()}
+    scored = [score_model(c, train, test).withColumn("model", F.lit(model)).checkpoint() for model, c in tuned_models(frame, grids, balanced).items()]
+    return curves.classification_report(reduce(DataFrame.unionByName, scored), "label", "prediction", ["model"])
+
+
+def baseline_candidates() -> list[Candidate]:
+    """Each classifier at common settings, without tuning."""
+    return [*logistic_candidates((1.0,)), *knn_candidates((5,), ("euclidean",)), *gbt_candidates((3,), (1,)),
+            Candidate("forest", {}, ensemble=Ensemble(100, NO_LIMIT, worth="second", bagged=True, features_per_split=0)),
+            Candidate("boosted", {}, ensemble=zoo.second_order())]
+
+
+def credit_baseline_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Five-fold accuracy of each classifier before any tuning, next to that of always guessing the larger class."""
+    train = credit_frame(spark, base).train
+    counts = [r["count"] for r in train.groupBy("label").count().collect()]
+    rows = [(r["model"], r["mean_accuracy"], r["std_accuracy"], sum(counts), max(counts) / sum(counts)) for r in grid_search(train, baseline_candidates())]
+    return spark.createDataFrame(rows, "model string, mean_accuracy double, std_accuracy double, n_train bigint, majority_share double")
+
+
 def credit_logistic_coefficients(spark: SparkSession, base: str, c: float = 1.0) -> DataFrame:
     """Coefficients of the C = 1 L2 logistic model on all labelled credit rows."""
     table = credit_feature_table(spark, base).checkpoint()

@@ -8,7 +8,9 @@ summary here reads current rows only.  Week dates are written either as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwise.functions import dates
@@ -547,31 +549,66 @@ def sales_random_split(spark: SparkSession, base: str, seed: int = 42) -> DataFr
 
 # ---------------------------------------------------------------- forecast and markdown response
 
-def weekly_sales_forecast(spark: SparkSession, base: str, horizon: int = 52) -> DataFrame:
-    """Next-year weekly sales for every (store, dept) series from a level-plus-season model.
+def forecast_sales(history: DataFrame, first_week: Column, horizon: int = 52) -> DataFrame:
+    """Weekly sales of every (store, dept) series for ``horizon`` weeks, from a level-plus-season model of ``history``.
 
-    The model is fitted with two aggregates over current sales: each series'
-    mean level, and, per department and week of the year, the mean deviation
-    of its series from their levels (pooled over stores, so a series with a
-    short history still gets a seasonal shape).  A forecast is level plus the
-    seasonal deviation of its department and week (0 when unseen).  The
-    horizon starts the Friday after the last week in the data.
+    The model is fitted with two aggregates: each series' mean level, and, per department and week of the year, the mean
+    deviation of its series from their levels (pooled over stores, so a series with a short history still gets a seasonal
+    shape).  A forecast is level plus the seasonal deviation of its department and week (0 when unseen).
     """
+    levels = history.groupBy("store", "dept").agg(F.avg("weekly_sales").alias("level"))
+    season = (history.join(levels, ["store", "dept"]).groupBy("dept", F.weekofyear("week").alias("woy"))
+              .agg(F.avg(F.col("weekly_sales") - F.col("level")).alias("season")))
+    weeks = F.sequence(first_week, F.date_add(first_week, 7 * (horizon - 1)), F.expr("INTERVAL 7 DAYS"))
+    future = levels.select("store", "dept", "level", F.explode(weeks).alias("week")).withColumn("woy", F.weekofyear("week"))
+    return future.join(season, ["dept", "woy"], "left").select(
+        "store", "dept", "week", (F.col("level") + F.coalesce(F.col("season"), F.lit(0.0))).alias("predicted_sales"))
+
+
+def weekly_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next year's weekly sales of every series, from the Friday after the last week in the data on."""
     s = _sales(spark, base)
-    levels = s.groupBy("store", "dept").agg(F.avg("weekly_sales").alias("level"))
-    dev = (s.join(levels, ["store", "dept"])
-           .groupBy("dept", F.weekofyear("week").alias("woy"))
-           .agg(F.avg(F.col("weekly_sales") - F.col("level")).alias("season")))
     last = s.agg(F.max("week").alias("w")).first()["w"]
-    start = F.date_add(F.lit(last), 7)
-    future = levels.select("store", "dept", "level",
-                           F.explode(F.sequence(start, F.date_add(start, 7 * (horizon - 1)),
-                                                F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    out = (future.withColumn("woy", F.weekofyear("week"))
-           .join(dev, ["dept", "woy"], "left")
-           .select("store", "dept", "week", dates.holiday_week(F.col("week")).alias("is_holiday"),
-                   (F.col("level") + F.coalesce(F.col("season"), F.lit(0.0))).alias("predicted_sales")))
-    return out
+    return forecast_sales(s, F.date_add(F.lit(last), 7)).select(
+        "store", "dept", "week", dates.holiday_week(F.col("week")).alias("is_holiday"), "predicted_sales")
+
+
+def backtest(sales: DataFrame, first_week: datetime.date, horizon: int = 52, holiday_weight: float = 5.0) -> DataFrame:
+    """Errors of a forecast from the weeks before ``first_week``, and of repeating the year before, by department.
+
+    Counts rows whose series also has sales 364 days earlier; errors in holiday weeks weigh ``holiday_weight``.
+    """
+    start = F.lit(first_week)
+    forecast = forecast_sales(sales.where(F.col("week") < start), start, horizon)
+    year_before = sales.select("store", "dept", F.date_add("week", 364).alias("week"), F.col("weekly_sales").alias("last_year"))
+    scored = sales.where(F.col("week") >= start).join(year_before, ["store", "dept", "week"]).join(forecast, ["store", "dept", "week"])
+    w = F.when(F.col("is_holiday"), holiday_weight).otherwise(1.0)
+
+    def error(guess: str) -> Column:
+        return F.sum(w * F.abs(F.col("weekly_sales") - F.col(guess))) / F.sum(w)
+    return scored.groupBy("dept").agg(F.count("*").alias("n_rows"), F.count_if(F.col("is_holiday")).alias("n_holiday"),
+                                      error("predicted_sales").alias("wmae_model"), error("last_year").alias("wmae_last_year"))
+
+
+def sales_forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """The yearly forecast tested on the 52 weeks up to 26 October 2012."""
+    return backtest(_sales(spark, base), datetime.date(2011, 11, 4))
+
+
+def holiday_uplift(sales: DataFrame, days: int = 28) -> DataFrame:
+    """Sales in each holiday's weeks next to the mean of the same series' ordinary weeks within ``days``, by department."""
+    holiday = dates.holiday_name(F.col("week"))
+    near = Window.partitionBy("store", "dept").orderBy(F.unix_date("week")).rangeBetween(-days, days)
+    baseline = F.avg(F.when(F.col("holiday").isNull(), F.col("weekly_sales"))).over(near)
+    rows = sales.withColumn("holiday", holiday).withColumn("baseline", baseline).where("holiday is not null and baseline is not null")
+    return rows.groupBy("dept", "holiday").agg(
+        F.count("*").alias("n_rows"), F.sum("weekly_sales").alias("holiday_sales"), F.sum("baseline").alias("baseline_sales"),
+        F.when(F.sum("baseline") > 0, F.sum("weekly_sales") / F.sum("baseline")).alias("ratio"))
+
+
+def holiday_sales_uplift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each department's sales rise in each big holiday, against the weeks around it."""
+    return holiday_uplift(_sales(spark, base))
 
 
 def markdown_effect(sales: DataFrame, store_weeks: DataFrame) -> DataFrame:
@@ -612,5 +649,35 @@ def department_markdown_effect(spark: SparkSession, base: str) -> DataFrame:
     """Which departments' holiday-week sales respond to markdowns, and by how much."""
     return markdown_effect(_read(spark, base, "weekly_sales"), _read(spark, base, "store_weeks"))
 
+HOLIDAY_SALES_UPLIFT_SQL = f"""
+WITH h(holiday, week) AS (VALUES
+  ('super_bowl', DATE '2010-02-12'), ('super_bowl', DATE '2011-02-11'), ('super_bowl', DATE '2012-02-10'),
+  ('labor_day', DATE '2010-09-10'), ('labor_day', DATE '2011-09-09'), ('labor_day', DATE '2012-09-07'),
+  ('thanksgiving', DATE '2010-11-26'), ('thanksgiving', DATE '2011-11-25'),
+  ('christmas', DATE '2010-12-31'), ('christmas', DATE '2011-12-30')),
+s AS ({CURRENT_SALES_SQL}),
+b AS (SELECT s.store, s.dept, h.holiday, s.week, any_value(s.weekly_sales) AS sales, avg(o.weekly_sales) AS baseline
+      FROM s JOIN h USING (week) JOIN s o ON o.store = s.store AND o.dept = s.dept AND abs(o.week - s.week) <= 28
+      WHERE o.week NOT IN (SELECT week FROM h) GROUP BY ALL)
+SELECT dept, holiday, count(*)::BIGINT AS n_rows, sum(sales) AS holiday_sales, sum(baseline) AS baseline_sales,
+       CASE WHEN sum(baseline) > 0 THEN sum(sales) / sum(baseline) END AS ratio
+FROM b GROUP BY dept, holiday
+"""
+
+SALES_FORECAST_BACKTEST_SQL = f"""
+WITH s AS ({CURRENT_SALES_SQL}), past AS (SELECT * FROM s WHERE week < DATE '2011-11-04'),
+levels AS (SELECT store, dept, avg(weekly_sales) AS level FROM past GROUP BY store, dept),
+season AS (SELECT dept, weekofyear(week) AS woy, avg(weekly_sales - level) AS season
+           FROM past JOIN levels USING (store, dept) GROUP BY dept, weekofyear(week)),
+scored AS (SELECT s.dept, s.is_holiday, CASE WHEN s.is_holiday THEN 5 ELSE 1 END AS w,
+                  abs(s.weekly_sales - level - coalesce(season, 0)) AS model, abs(s.weekly_sales - p.weekly_sales) AS last_year
+           FROM s JOIN s p ON p.store = s.store AND p.dept = s.dept AND p.week = s.week - 364
+           JOIN levels l ON l.store = s.store AND l.dept = s.dept
+           LEFT JOIN season n ON n.dept = s.dept AND n.woy = weekofyear(s.week) WHERE s.week >= DATE '2011-11-04')
+SELECT dept, count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE is_holiday)::BIGINT AS n_holiday,
+       sum(w * model) / sum(w) AS wmae_model, sum(w * last_year) / sum(w) AS wmae_last_year
+FROM scored GROUP BY dept
+"""
+
 STORE_WEEKS_NULL_PROFILE_SQL = null_profile_sql("store_weeks", [f.name for f in STORE_WEEKS.fields])
 STORE_WEEKS_DESCRIBE_SQL = describe_sql(f"({CURRENT_STORE_WEEKS_SQL})", STORE_WEEK_FIGURES)

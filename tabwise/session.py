@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -62,6 +63,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 _SHIPPED_KEY = "spark.tabwise.shipped"
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -72,6 +74,11 @@ def ship_package(spark: SparkSession) -> None:
     When the package is installed on the executors this is harmless; when it
     is not, a zip of it is added to the session once.
     """
+    with _SHIPPING:  # fits are submitted from several threads
+        _ship_once(spark)
+
+
+def _ship_once(spark: SparkSession) -> None:
     if spark.conf.get(_SHIPPED_KEY, "false") == "true":
         return
     import shutil

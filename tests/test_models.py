@@ -52,3 +52,34 @@ def test_least_squares_is_projection_with_collinear_columns(spark):
     assert [r["fitted"] for r in fit] == pytest.approx(list(expect), rel=1e-8, abs=1e-8)
     res = np.array([r["residual"] for r in fit])
     assert abs(res.sum()) < 1e-6 and np.abs(xs.T @ res).max() < 1e-6
+
+
+def test_report_means_and_balanced_weights(spark):
+    from tabwise.models.tuning import balanced
+    from tabwise.operators.curves import classification_report
+
+    # 6 rows of class 0, of which 2 are taken for 1, and 2 rows of class 1, of which 1 is found.
+    rows = [(0.0, 0)] * 4 + [(0.0, 1)] * 2 + [(1.0, 1), (1.0, 0)]
+    df = spark.createDataFrame(rows, "label double, prediction int")
+    found = {r.class_label: r for r in classification_report(df, "label", "prediction").collect()}
+    assert [found[c].precision for c in ("1", "0")] == pytest.approx([1 / 3, 4 / 5])
+    assert found["macro"].precision == pytest.approx((1 / 3 + 4 / 5) / 2)
+    assert found["weighted"].precision == pytest.approx((2 / 3 + 6 * 4 / 5) / 8)
+    assert found["weighted"].recall == pytest.approx(found["weighted"].accuracy) == pytest.approx(5 / 8)
+    assert (found["macro"].support, found["weighted"].support) == (8, 8)
+    weights = {r.label: r.weight for r in balanced(df, df)[0].collect()}
+    assert weights == pytest.approx({0.0: 8 / 12, 1.0: 8 / 4})
+
+
+def test_weighted_fit_equals_a_fit_on_copies(spark):
+    from tabwise.models.experiments import logistic_candidates
+    from tabwise.models.tuning import fit_estimator
+
+    rng = np.random.default_rng(5)
+    rows = [([float(x)], float(x + rng.normal() > 0.5)) for x in rng.normal(size=80)]
+    df = spark.createDataFrame(rows, "f array<double>, label double").select(array_to_vector("f").alias("features"), "label")
+    copies = df.withColumn("n", F.explode(F.when(F.col("label") == 1, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))))
+    weighted = df.withColumn("weight", F.col("label") + 1)
+    n = copies.count()
+    fits = [fit_estimator(logistic_candidates((1.0,))[0], t, n) for t in (weighted, copies.drop("n"))]
+    assert fits[0].coefficients[0] == pytest.approx(fits[1].coefficients[0], rel=1e-4)

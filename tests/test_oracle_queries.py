@@ -32,6 +32,8 @@ CASES = [
     (retail.top_stores_by_sales, retail.TOP_STORES_BY_SALES_SQL),
     (retail.top_stores_by_departments, retail.TOP_STORES_BY_DEPARTMENTS_SQL),
     (retail.yearly_sales, retail.YEARLY_SALES_SQL),
+    (retail.holiday_sales_uplift, retail.HOLIDAY_SALES_UPLIFT_SQL),
+    (retail.sales_forecast_backtest, retail.SALES_FORECAST_BACKTEST_SQL),
     (retail.stores_per_type, retail.STORES_PER_TYPE_SQL),
     (retail.largest_stores, retail.LARGEST_STORES_SQL),
     (retail.weekly_sales_trend, retail.WEEKLY_SALES_TREND_SQL),
