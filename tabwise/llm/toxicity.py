@@ -13,9 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwise.functions.hashing import hash_uniform
 from tabwise.llm.tables import in_batches, read_documents, saved
 from tabwise.llm.words import LOWER, text_blocks
 from tabwise.sources.tables import table_path
@@ -23,7 +24,7 @@ from tabwise.sources.tables import table_path
 TABLE_BITS = 20
 LENGTHS = (3, 4, 5, 6)
 DOCS_PER_CLASS = 4000
-"""Training uses at most so many documents of each class, chosen by a hash of their id."""
+"""Training uses about so many documents of each class, or all if there are fewer, chosen by a hash of their id."""
 FEATURES = 1000
 """So many n-grams are kept: those whose log ratio exceeds its standard error most."""
 PENALTY = 3.0
@@ -116,8 +117,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, docs_
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & learn_from)
              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= docs_per_class).drop("rank")
+    known = saved(known)
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    share = F.coalesce(*(F.when(F.col("toxic") == k, docs_per_class / n) for k, n in sizes.items()), F.lit(0.0))
+    chosen = known.where(hash_uniform(0, "toxicity", "doc_id") < share)
     # The table of chosen ids holds two classes of bounded size, so it may be sent to every executor.
     sample = saved(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("toxic", "text"))
     counts = (in_batches(sample, _count, "ngram bigint, clean bigint, toxic bigint")
