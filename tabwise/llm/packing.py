@@ -11,6 +11,7 @@ carry the right deficits without being filled one after the other.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
@@ -22,40 +23,84 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwise.llm.tables import in_batches, read_documents, saved
+from tabwise.llm.words import find_words, span_hashes, text_blocks
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 MIN_QUOTA = 64
-"""Sources that would get fewer tokens of a window share one queue, so there are never more than 65 queues."""
-CACHED_WORDS = 400_000
+"""Sources whose share of a window would be smaller are served from one queue, so there are never more than 65 queues."""
+CACHED_WORDS = 1_000_000
+_PLAIN = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+"""Letters, then signs other than an apostrophe."""
+_BREAKS = np.isin(np.arange(256), [10, 32])
 _WEIGHT_UNITS = 1 << 16
 
 
-class WordIds(dict):
-    """Token ids of words as bytes.  The tokenizer never joins text across blanks, so a text's ids are its words' ids."""
+class WordIds:
+    """Token ids of whole texts, with each different word encoded once.
+
+    The tokenizer never joins text across blanks and line feeds and reads A-Z as a-z, so a text's ids are its words' ids.
+    Words are told apart by a 64-bit hash.
+    """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self[""] = b""
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-            self[""] = b""
-        if word[-1] in ".,!" and word[-2:-1].isalnum():
-            ids = self[word[:-1]] + self[word[-1]]
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        if text.isascii():
-            text = text.lower()
-        return b"".join([self[w] for w in text.replace("\n", " ").split(" ")])
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = np.uint16 if size <= 1 << 16 else np.uint32
+        self.closes = np.array([(self.tokenizer.id_to_token(k) or "").endswith("</w>") for k in range(size)])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[int, int] = {}
+        self.ids, self.starts = np.zeros(0, self.dtype), np.zeros(1, np.int64)
+
+    def _learn(self, words: dict[int, str]) -> None:
+        """Encode new words, given by hash.  Plain ones are encoded together: each run of letters or signs ends in a closing token."""
+        plain, runs, ids, lengths = [], [], [], []
+        for h, word in words.items():
+            found = _PLAIN.fullmatch(word)
+            if found and found[1].lower().isalpha():
+                plain.append(h)
+                runs.append(2 if found[2] else 1)
+        for k in range(0, len(plain), 2000):
+            together = np.array(self.tokenizer.encode(" ".join([words[h] for h in plain[k:k + 2000]]), add_special_tokens=False).ids, self.dtype)
+            ends = np.flatnonzero(self.closes[together])[np.cumsum(runs[k:k + 2000]) - 1] + 1
+            ids.append(together)
+            lengths.append(np.diff(ends, prepend=0))
+        others = words.keys() - set(plain)
+        for h in others:
+            ids.append(np.array(self.tokenizer.encode(words[h], add_special_tokens=False).ids, self.dtype))
+            lengths.append(np.array([len(ids[-1])]))
+        self.numbers |= zip([*plain, *others], range(len(self.numbers), len(self.numbers) + len(words)))
+        self.ids = np.concatenate((self.ids, *ids))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(np.concatenate(lengths))))
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts ``data[offsets[k]:offsets[k + 1]]``, each followed by the end id, and the number of ids of each."""
+        words = find_words(data, offsets, _BREAKS)
+        hashes, first, which = np.unique(span_hashes(data, words.starts, words.ends), return_index=True, return_inverse=True)
+        if len(self.numbers) > CACHED_WORDS:
+            self._forget()
+        raw = data.tobytes()
+        new = {h: raw[a:b].decode() for h, a, b in zip(hashes.tolist(), words.starts[first].tolist(), words.ends[first].tolist()) if h not in self.numbers}
+        if new:
+            self._learn(new)
+        number = np.array([self.numbers[h] for h in hashes.tolist()], np.int64)[which] if len(hashes) else which
+        start, count = self.starts[number], self.starts[number + 1] - self.starts[number]
+        # Word by word, the ids follow one another, with one place left after each text.
+        ends = np.concatenate(([0], np.cumsum(count)))
+        counts = ends[words.bounds[1:]] - ends[words.bounds[:-1]] + 1
+        text = np.repeat(np.arange(len(counts)), np.diff(words.bounds))
+        out = np.full(int(counts.sum()), END_ID, self.dtype)
+        out[np.repeat(ends[:-1] + text, count) + _ramp(count)] = self.ids[np.repeat(start, count) + _ramp(count)]
+        return out, counts
+
+
+def _ramp(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each count in turn."""
+    return np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
 @lru_cache(2)
@@ -126,18 +171,19 @@ class Schedule:
 def _tokenize(path: str):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, task, seen = _word_ids(path), TaskContext.get().partitionId(), {}
-        end = np.array([END_ID], words.dtype).tobytes()
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
-                ids = [words.encode(t or "") + end for t in part.column("text").to_pylist()]
-                counts, before = [len(x) // len(end) for x in ids], []
-                for source, n in zip(part.column("source").to_pylist(), counts):
+            for block in text_blocks(batch.column("text")):
+                part = batch.slice(block.first, block.last - block.first)
+                ids, counts = words.encode(block.data, block.offsets)
+                before = []
+                for source, n in zip(part.column("source").to_pylist(), counts.tolist()):
                     before.append(seen.get(source, 0))
                     seen[source] = before[-1] + n
+                ends = np.concatenate(([0], np.cumsum(counts))) * ids.itemsize
+                packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(ids)]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("source"), pa.array([task] * len(ids), pa.int64()), pa.array(before, pa.int64()),
-                     pa.array(counts, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "source", "task", "before", "doc_tokens", "ids"])
+                    [part.column("doc_id"), part.column("source"), pa.array(np.full(len(counts), task)), pa.array(before, pa.int64()),
+                     pa.array(counts), packed], ["doc_id", "source", "task", "before", "doc_tokens", "ids"])
     return tokenize
 
 
@@ -183,7 +229,11 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, shares: Mapping[str, fl
     tokens = saved(in_batches(rows, _tokenize(tokenizer_path), "doc_id bigint, source string, task bigint, before bigint, doc_tokens bigint, ids binary"))
     per_task = saved(tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("n")))
     total = per_task.agg(F.sum("n")).first()[0] or 0
-    large = per_task.groupBy("source").agg(F.sum("n").alias("n")).where(F.col("n") * window >= total * MIN_QUOTA).orderBy("source").collect()
+    if shares is None:
+        own_queue = F.col("n") * window >= total * MIN_QUOTA
+    else:
+        own_queue = F.col("source").isin([s for s, share in shares.items() if share * window >= sum(shares.values()) * MIN_QUOTA])
+    large = per_task.groupBy("source").agg(F.sum("n").alias("n")).where(own_queue).orderBy("source").collect()
     names = [r["source"] for r in large]
     totals = [r["n"] for r in large] + [total - sum(r["n"] for r in large)]
     weights = totals if shares is None else [shares.get(s, 0.0) for s in [*names, ""]]

@@ -57,11 +57,12 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Te
         first = last
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+def find_words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = _SEPARATOR) -> Words:
+    """Words of each text; ``separator`` says for each byte whether it ends a word."""
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none, none, np.zeros(len(offsets), np.int64))
-    blank = _SEPARATOR[data]
+    blank = separator[data]
     after_blank, before_blank = np.ones(len(data), bool), np.ones(len(data), bool)
     after_blank[1:] = blank[:-1]
     before_blank[:-1] = blank[1:]
