@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwise.llm.components import connected_components
-from tabwise.llm.tables import in_batches, read_documents, runs, saved
+from tabwise.llm.tables import in_batches, read_documents, runs, saved, with_listed
 from tabwise.llm.words import find_words, mix, shingle_hashes, span_hashes, text_blocks
 
 REGISTERS = 192
@@ -190,9 +190,9 @@ def confirmed_links(docs: DataFrame, sketches: DataFrame, pairs: DataFrame, perc
     groups = likely.groupBy("b").agg(F.ceil(F.count("*") / PAIRS_PER_GROUP).alias("groups"))
     members = likely.join(groups, "b").select(F.col("a").alias("doc_id"), F.col("b").alias("lead"), F.expr("pmod(xxhash64(a), groups)").alias("part"))
     leads = groups.select(F.col("b").alias("doc_id"), F.col("b").alias("lead"), F.explode(F.expr("sequence(0L, groups - 1)")).alias("part"))
-    # Written first, so that its size is known: texts are shuffled once, and only those of a pair, while this table is small.
+    # Written first, so that it is not computed twice.  Only texts of a pair are shuffled.
     wanted = saved(members.unionByName(leads))
-    texts = docs.join(wanted, "doc_id").select("doc_id", "text", "lead", "part")
+    texts = with_listed(docs, wanted).where("listed").join(wanted, "doc_id").select("doc_id", "text", "lead", "part")
     return texts.groupBy("lead", "part").applyInArrow(_confirm(percent), "a bigint, b bigint")
 
 
@@ -235,7 +235,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     tiles = tiles.join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id")
     by_tile = lambda df: df.repartition("tile").sortWithinPartitions("tile")
     wanted = saved(in_batches(by_tile(tiles), _with_partners(percent / 100), "tile bigint, doc_id bigint, component bigint"))
-    texts = by_tile(wanted.join(docs, "doc_id"))
+    texts = by_tile(wanted.join(with_listed(docs, wanted).where("listed").drop("listed"), "doc_id"))
     more = saved(in_batches(texts, _links_across(percent), "a bigint, b bigint"))
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
@@ -255,5 +255,6 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def first_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group linked by a similarity of 0.8 or more."""
     groups = near_duplicate_groups(docs, percent=80)
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = saved(groups.where("not kept").select("doc_id").distinct())
+    seen = with_listed(docs, dropped)
+    return seen.where("not listed").unionByName(seen.where("listed").join(dropped, "doc_id", "left_anti")).drop("listed")

@@ -30,6 +30,26 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+LISTED_BITS = 1 << 25
+
+
+def with_listed(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``listed``: false only for rows of ``df`` whose ``doc_id`` is not in ``ids``.
+
+    Rows that are not listed can skip a join with ``ids``, so their texts need not be shuffled.  The ids are hashed into a bit map
+    of 4 MB at most, whatever their number.  Where it fills up, more rows are listed in vain.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(LISTED_BITS))
+    # Functions of bit maps count from 1, and each map holds 32,768 bits.
+    maps = (ids.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id")).select((place + 1).alias("at"))
+            .groupBy(F.bitmap_bucket_number("at").alias("_map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("_bits")))
+    own = df.withColumn("_at", F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(LISTED_BITS)) + 1).withColumn("_map", F.bitmap_bucket_number("_at"))
+    position = F.bitmap_bit_position("_at")
+    byte = F.conv(F.hex(F.substring("_bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    listed = F.coalesce((F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1), F.lit(False)) & F.col("doc_id").isNotNull()
+    return own.join(F.broadcast(maps), "_map", "left").select(*df.columns, listed.alias("listed"))
+
+
 def with_parts(docs: DataFrame) -> DataFrame:
     """Add ``part``, which tells the different texts of one ``doc_id`` apart, and ``shared``: whether the id has several rows.
 

@@ -11,10 +11,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tabwise.llm import chunks, fingerprints, language_model, languages, mixing, near_duplicates, packing, pages, repeated_substrings, vector_search
+from tabwise.llm.tables import with_listed
+from tabwise.llm.words import text_blocks
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, first string, spans int"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -54,6 +57,14 @@ def shingles(text: str) -> set[tuple[str, ...]]:
     return {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
 
 
+def test_listed_rows_hold_every_listed_id(spark):
+    ids = spark.range(0, 60_000, 7).withColumnRenamed("id", "doc_id")
+    rows = spark.range(60_000).selectExpr("nullif(id, 5) as doc_id", "'x' as text")
+    found = with_listed(rows, ids).groupBy(F.coalesce(F.col("doc_id") % 7 == 0, F.lit(False)).alias("inside"), "listed").count().collect()
+    counts = {(r["inside"], r["listed"]): r["count"] for r in found}
+    assert counts[True, True] == ids.count() and (True, False) not in counts and counts.get((False, True), 0) < 100
+
+
 def test_near_duplicate_components(docs, by_id):
     sets, label = {i: shingles(t) for i, t in by_id.items()}, {i: i for i in by_id}
     for _ in by_id:
@@ -215,21 +226,47 @@ def test_mixture_spends_the_budget(docs, by_id):
     assert all(r["copies"] >= 1 for r in mixing.mix_sources(docs, ["lang", "source"], size=1.1, least_epochs=1).collect())
 
 
+def test_token_ids_are_those_of_the_tokenizer():
+    encoder = packing.WordIds(TOKENIZER)
+    odd = ["İ. İ, İ! x", "ß. ŉ, ǰ! ΐ.", "ΑΣ. ΣΑΣ, AΣ Σ", "a\tb\x0bc d\r\ne", "A.B. C.,!", "x!! ,,### it's 3's", "a1b x2, _y_ ½", "", None, "  \n ", *texts()]
+    for block in text_blocks(pa.array(odd), 1 << 12):
+        ids, counts = encoder.encode(block.data, block.offsets)
+        for text, found in zip(odd[block.first:block.last], np.split(ids, np.cumsum(counts)[:-1])):
+            assert found.tolist() == [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+
+
+def test_small_source_gets_its_target_share(spark):
+    rows = [(i, "word " * 500, "large") for i in range(120)] + [(1000, "word " * 600, "small")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    pieces = packing.pack_sequences(docs, TOKENIZER, {"large": 0.5, "small": 0.5}, window=256).where("source = 'small'").collect()
+    assert sum(r["length"] for r in pieces) == 601 and max(r["sequence_id"] for r in pieces) == 4
+
+
 def test_page_texts(spark):
     menu = "<nav><a href='/'>Home</a></nav>"
     html = ("<html><body>" + menu + "<div class='ad'>Buy</div><article><h1>T &amp; %d</h1><p>One\n two <b>three</b> %d<p>Four<br><div>Join our list</div>"
             "<script>var a='<p>no</p>'</script><section id='comments'><p>First!</p></section></article><footer>f</footer>")
     rows = [(i, "http://a.example/x", html % (i, i) + "<!-- %d" % i) for i in range(12)] + [(20, None, None), (21, "http://b.example", "<p>Plain &lt;text&gt;"), (22, "http://b.example", "")]
     found = {r["page_id"]: r["text"] for r in pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found == {i: f"T & {i}\nOne two three {i}" for i in range(12)} | {20: "", 21: "Plain <text>", 22: ""}
+    # "Join our list" recurs in a box and goes; the paragraph "Four" recurs too, but belongs to the article.
+    assert found == {i: f"T & {i}\nOne two three {i}\nFour" for i in range(12)} | {20: "", 21: "Plain <text>", 22: ""}
 
 
 def test_names_drop_only_their_own_element():
     page = ("<html class='no-ads'><body class='single has-sidebar menu'><div class='box cookie_banner'>We bake</div><main id='search'><article class='share'>"
             "<h2 id='search'>Methods</h2><section id='market-share'>One</section><section id='comments'>Two</section><div data-id='ad' class='ad-free'>Three</div>"
             "<div class='wide ad'>Buy</div><section class='comments'>First!</section></article></main></body></html>")
-    assert [text for text, _ in pages.page_blocks(page)] == ["Methods", "One", "Two", "Three"]
-    assert [text for text, _ in pages.page_blocks("<body class='has-sidebar'><p>Text<div id='sidebar'>Links</div>")] == ["Text"]
+    assert pages.page_blocks(page)[0] == ["Methods", "One", "Two", "Three"]
+    assert pages.page_blocks("<body class='has-sidebar'><p>Text<div id='sidebar'>Links</div>")[0] == ["Text"]
+    assert pages.page_blocks("<main><article>Story</article><article class='comment'>Reply</article></main>")[0] == ["Story"]
+
+
+def test_unmarked_templates_go_by_their_subtree(spark):
+    """Nothing but recurrence tells this notice, which a list holds, from the text around it."""
+    rows = [(i, "http://a.example/x", f"<div><div>Own {i}</div><ul class='x{i // 6}'><li>We <b>move</b></li><li>soon</li></ul></div>") for i in range(12)]
+    rows += [(20 + i, f"http://{i}.example/", "<div><div>Own</div><ul class='x0'><li>We <b>move</b></li><li>soon</li></ul></div>") for i in range(12)]
+    found = {r["page_id"]: r["text"] for r in pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Own {i}" for i in range(12)} | {20 + i: "Own\nWe move\nsoon" for i in range(12)}
 
 
 def test_vector_search_is_exact(spark):
