@@ -3,7 +3,9 @@
     python -m tabwise.jobs.run credit_feature_table --input /data/tables --output /data/out/credit
 
 The output is written with ``overwrite``, so re-running a job after a failure
-replaces the table instead of appending to it.  Loads that validate input
+replaces the table instead of appending to it.  ``store_weeks_merge`` and the two
+sales streams keep their output instead: they merge the input into it, and a
+stream takes only files that it has not read before.  Loads that validate input
 rows also write the rejected rows, with a reason, next to the output
 (``<output>_quarantine``).
 """
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 from tabwise.plans import campaign, campaign_models, credit, credit_models, retail, retail_models, retail_stream
 from tabwise.session import build_session
 from tabwise.sources.campaign_lines import parse_contacts
-from tabwise.sources.tables import read_table
+from tabwise.sources.tables import read_table, table_path
+from tabwise.streaming.sales_stream import run_sales_upsert
 
 MODULES = (credit, credit_models, campaign, campaign_models, retail, retail_models, retail_stream)
 
@@ -43,6 +46,19 @@ def write_quarantine(spark, name: str, base: str, output: str) -> None:
     rejected.write.mode("overwrite").parquet(output + "_quarantine")
 
 
+def update_output(spark, name: str, base: str, output: str) -> bool:
+    """Merge the input into an output that lasts across runs; false if the query has none."""
+    if name == "store_weeks_merge":
+        retail.merge_store_weeks(read_table(spark, base, "store_weeks"), output)
+    elif name == "weekly_sales_stream_upsert":
+        run_sales_upsert(spark, table_path(base, "weekly_sales"), read_table(spark, base, "retail_stores"), output)
+    elif name == "store_week_sales_stream":
+        run_sales_upsert(spark, table_path(base, "weekly_sales"), None, output, with_totals=True)
+    else:
+        return False
+    return True
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("query")
@@ -51,8 +67,9 @@ def main(argv=None) -> None:
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(f"tabwise-{args.query}", master=args.master)
-    result = find_query(args.query)(spark, args.input)
-    result.write.mode("overwrite").parquet(args.output)
+    query = find_query(args.query)
+    if not update_output(spark, args.query, args.input, args.output):
+        query(spark, args.input).write.mode("overwrite").parquet(args.output)
     write_quarantine(spark, args.query, args.input, args.output)
     spark.stop()
 

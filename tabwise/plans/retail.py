@@ -19,6 +19,7 @@ from tabwise.operators import curves, distribution, profile, relationships, samp
 from tabwise.operators.encoding import dummies
 from tabwise.operators.latest import latest_by
 from tabwise.operators.quantiles import exact_quantiles
+from tabwise.sources.merged import merge_into
 from tabwise.sources.tables import STORE_WEEKS, read_table
 from tabwise.plans.credit import describe_sql, null_profile_sql
 
@@ -306,6 +307,12 @@ def store_weeks_merge(spark: SparkSession, base: str) -> DataFrame:
     return cur.select("store", "week", *STORE_WEEK_FIGURES, "is_holiday", "updated_at")
 
 
+def merge_store_weeks(delivery: DataFrame, path: str) -> None:
+    """Merge published figures into the store-week table at ``path``; only months with new rows are rewritten."""
+    rows = with_week(delivery).where("week is not null").select("store", "week", *STORE_WEEK_FIGURES, "is_holiday", "updated_at")
+    merge_into(rows, "week", path, ["store", "week"], "updated_at")
+
+
 def store_weeks_imputed(spark: SparkSession, base: str) -> DataFrame:
     """Current store weeks with markdown, unemployment and price-index gaps filled."""
     cur = current_store_weeks(_read(spark, base, "store_weeks")).checkpoint()

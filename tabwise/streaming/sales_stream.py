@@ -3,15 +3,16 @@
 ``run_sales_upsert`` reads sales rows as a stream, validates them (week date
 parses, store is known) and keeps one current row per (store, dept, week):
 the row with the greatest ``loaded_at``, however late it arrives.  Each
-micro-batch is written by ``foreachBatch`` into its own ``epoch=N`` folder of
-the current-sales table (rewritten whole if a batch is replayed after a
-restart, so nothing is lost or doubled), and the table's current view is the
-newest row per key over all epochs.  No event-time watermark is used: a
-correction may arrive months after its week and must still win.
-
-``run_store_week_totals`` additionally recomputes, for the store-weeks a
-batch touched, total sales and department count from the current rows, and
-writes them the same way, so a late row or a correction updates its week.
+micro-batch is merged into the current-sales table and rewrites only the months
+that it has rows for.  A batch that is replayed after a restart changes nothing.
+No event-time watermark is used: a correction may arrive months after its week
+and must still win.
+
+With totals, the months that a batch touched are also summed up again per store
+and week, so a late row or a correction updates its week.
+
+Tables and stream progress stay in the output folder: another run with the same
+folder takes only files that are new.
 """
 
 from __future__ import annotations
@@ -21,14 +22,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabwise.functions import dates
-from tabwise.operators.latest import latest_by
 from tabwise.session import ensure_checkpoint_dir
+from tabwise.sources.merged import PART, merge_into, read_merged, replace_parts
 from tabwise.sources.tables import WEEKLY_SALES
 
 KEY = ["store", "dept", "week"]
 SALES_COLUMNS = ["store", "dept", "week", "weekly_sales", "is_holiday", "loaded_at"]
+CURRENT_SALES = (StructType().add("store", "long").add("dept", "integer").add("week", "date").add("weekly_sales", "double")
+                 .add("is_holiday", "boolean").add("loaded_at", "timestamp_ntz"))
+TOTALS = StructType().add("store", "long").add("week", "date").add("total_sales", "double").add("n_depts", "long")
 
 
 def validate(batch: DataFrame, stores: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -47,14 +52,13 @@ def validate(batch: DataFrame, stores: DataFrame | None) -> tuple[DataFrame, Dat
 
 
 def current_view(spark: SparkSession, table_path: str) -> DataFrame:
-    """Newest row per (store, dept, week) over every epoch written so far."""
-    return latest_by(spark.read.parquet(table_path), KEY, ["loaded_at"], SALES_COLUMNS[3:])
+    """The current row of each (store, dept, week) merged so far."""
+    return read_merged(spark, table_path, CURRENT_SALES).drop(PART)
 
 
 def totals_view(spark: SparkSession, totals_path: str) -> DataFrame:
-    """Latest totals per (store, week)."""
-    t = spark.read.parquet(totals_path)
-    return latest_by(t, ["store", "week"], ["epoch"], ["total_sales", "n_depts"])
+    """Total sales and department count per (store, week)."""
+    return read_merged(spark, totals_path, TOTALS).drop(PART)
 
 
 def _sales_stream(spark: SparkSession, sales_path: str, max_files: int) -> DataFrame:
@@ -68,7 +72,10 @@ def _sales_stream(spark: SparkSession, sales_path: str, max_files: int) -> DataF
 
 def run_sales_upsert(spark: SparkSession, sales_path: str, stores: DataFrame | None, out_dir: str,
                      with_totals: bool = False, max_files: int = 1) -> dict[str, str]:
-    """Run the upsert stream until the input is drained; return the table locations."""
+    """Run the upsert stream until the input is drained; return the table locations.
+
+    A later run with the same ``out_dir`` goes on where this one stopped.
+    """
     paths = {
         "sales": os.path.join(out_dir, "current_sales"),
         "quarantine": os.path.join(out_dir, "quarantine"),
@@ -79,19 +86,14 @@ def run_sales_upsert(spark: SparkSession, sales_path: str, stores: DataFrame | N
         stores = stores.select("store").distinct().cache()
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
         accepted, rejected = validate(batch, stores)
-        newest = latest_by(accepted, KEY, ["loaded_at"], SALES_COLUMNS[3:]).withColumn("epoch", F.lit(epoch))
-        newest.write.mode("overwrite").parquet(os.path.join(paths["sales"], f"epoch={epoch}"))
-        rejected.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(
-            os.path.join(paths["quarantine"], f"epoch={epoch}"))
-        if with_totals:
-            touched = newest.select("store", "week").distinct()
-            cur = current_view(spark, paths["sales"]).join(touched, ["store", "week"], "left_semi")
-            totals = (cur.groupBy("store", "week")
-                      .agg(F.sum("weekly_sales").alias("total_sales"),
-                           F.count(F.lit(1)).cast("bigint").alias("n_depts"))
-                      .withColumn("epoch", F.lit(epoch)))
-            totals.write.mode("overwrite").parquet(os.path.join(paths["totals"], f"epoch={epoch}"))
+        months = merge_into(accepted, "week", paths["sales"], KEY, "loaded_at")
+        rejected.write.mode("overwrite").parquet(os.path.join(paths["quarantine"], f"epoch={epoch}"))
+        if with_totals and months:
+            current = read_merged(batch.sparkSession, paths["sales"], CURRENT_SALES).where(F.col(PART).isin(months))
+            replace_parts(current.groupBy("store", "week", PART).agg(F.sum("weekly_sales").alias("total_sales"), F.count("*").alias("n_depts")), paths["totals"])
+        batch.unpersist()
 
     query = (_sales_stream(spark, sales_path, max_files).writeStream
              .foreachBatch(write_batch)
