@@ -17,13 +17,14 @@ import inspect
 
 from pyspark.sql import functions as F
 
-from tabwise.plans import campaign, campaign_models, credit, credit_models, retail, retail_models, retail_stream
+from tabwise.plans import (campaign, campaign_models, credit, credit_models, credit_outlook, retail, retail_history, retail_models,
+                           retail_stream)
 from tabwise.session import build_session
 from tabwise.sources.campaign_lines import parse_contacts
 from tabwise.sources.tables import read_table, table_path
 from tabwise.streaming.sales_stream import run_sales_upsert
 
-MODULES = (credit, credit_models, campaign, campaign_models, retail, retail_models, retail_stream)
+MODULES = (credit, credit_models, credit_outlook, campaign, campaign_models, retail, retail_history, retail_models, retail_stream)
 
 
 def find_query(name: str):
