@@ -23,9 +23,13 @@ QUERIES_PER_PASS = 4096
 SCALE = 256
 
 
-def best_of_shard(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, query_id: int, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``vectors`` that score among the query's ``k`` best and at least ``floor``, with their scores."""
-    low, high = (np.sort(np.stack((vectors.min(0) * query, vectors.max(0) * query)), 0))
+def best_of_shard(vectors: np.ndarray, ids: np.ndarray, extremes: np.ndarray, query: np.ndarray, query_id: int, k: int,
+                  floor: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``vectors`` that score among the query's ``k`` best and at least ``floor``, with their scores.
+
+    ``extremes`` holds the smallest and the largest component in each dimension.
+    """
+    low, high = np.sort(extremes * query, 0)
     terms = np.argsort(low - high, kind="stable")
     essential = np.searchsorted(np.cumsum((high - low)[terms]), 0.75 * (high - low).sum()) + 1
     rows, done = np.flatnonzero(ids != query_id), essential
@@ -52,8 +56,9 @@ def _search(query_ids: np.ndarray, queries: np.ndarray, k: int):
             if not batch.num_rows:
                 continue
             ids, vectors = batch.column("vec_id").to_numpy(), as_matrix(batch.column("vector"), queries.shape[1])
+            extremes = np.stack((vectors.min(0), vectors.max(0)))
             for q, query in enumerate(queries):
-                rows, scores = best_of_shard(vectors, ids, query, query_ids[q], k, floors[q])
+                rows, scores = best_of_shard(vectors, ids, extremes, query, query_ids[q], k, floors[q])
                 scores, found = np.append(best[q][0], scores), np.append(best[q][1], ids[rows])
                 order = np.lexsort((found, -scores))[:k]
                 best[q] = scores[order], found[order]
@@ -62,8 +67,8 @@ def _search(query_ids: np.ndarray, queries: np.ndarray, k: int):
         counts = [len(s) for s, _ in best]
         if sum(counts):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(query_ids, counts)), pa.array(np.concatenate([v for _, v in best])),
-                 pa.array(np.concatenate([s for s, _ in best]).astype(np.int64))], ["query_id", "vec_id", "score"])
+                [pa.array(np.repeat(np.arange(len(queries)), counts)), pa.array(np.repeat(query_ids, counts)), pa.array(np.concatenate([v for _, v in best])),
+                 pa.array(np.concatenate([s for s, _ in best]).astype(np.int64))], ["query", "query_id", "vec_id", "score"])
     return search
 
 
@@ -81,6 +86,7 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 5, s
     ``vectors`` needs ``vec_id`` and ``embedding``; components x count as floor(scale * x).  Vectors that are null or
     hold a null or non-finite component take no part; missing components of shorter ones count as 0.  Queries are
     taken in passes of a few thousand, each against all vectors, so memory does not depend on their number.
+    Queries that share an id get a list each; vectors with the query's own id are no candidates.
     """
     x = F.col("embedding")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -94,9 +100,10 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 5, s
         width = max((len(r["vector"]) for r in rows), default=0)
         block = np.array([r["vector"] + [0.0] * (width - len(r["vector"])) for r in rows]).reshape(len(rows), width)
         ids = np.array([r["vec_id"] for r in rows], np.int64)
-        part = saved(in_batches(usable.select(F.col("vec_id").cast("bigint").alias("vec_id"), "vector"), _search(ids, block, k), "query_id bigint, vec_id bigint, score bigint"))
+        part = saved(in_batches(usable.select(F.col("vec_id").cast("bigint").alias("vec_id"), "vector"), _search(ids, block, k), "query bigint, query_id bigint, vec_id bigint, score bigint"))
+        part = part.withColumn("pass", F.lit(number))
         found = part if found is None else found.unionByName(part)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("pass", "query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -219,6 +219,41 @@ def test_budgets_go_to_siblings_first(spark):
     assert found == {("a", "x"): 10.0, ("a", "y"): 90.0, ("b", "x"): 100.0}
 
 
+def test_budgets_equal_a_search_for_the_common_rate(spark):
+    rng = random.Random(5)
+    weights = {"top": {"a": 3.0, "d": 0.0}, "leaf": {"x": 0.0, "y": 2.5}}
+
+    def share(nodes, given):
+        """Budgets of (least, most, weight) at the rate that spends ``given``, found by bisection."""
+        def take(rate):
+            return [min(max(least, rate * w), most) for least, most, w in nodes]
+        low, high = 0.0, 1e9
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if sum(take(middle)) < given else (low, middle)
+        return take(high)
+
+    leaves = {(t, l): (float(rng.choice([0, 0, 20, 70])), float(rng.randint(1, 400))) for t in "abcd" for l in "xyzuv"}
+    table = spark.createDataFrame([(*k, least, room) for k, (least, room) in leaves.items()], "top string, leaf string, least double, room double")
+    bounds = {k: (least, max(least, room) if k[0] != "d" and k[1] != "x" else least) for k, (least, room) in leaves.items()}
+    for budget in (0, 700, 1500, 2500, 1e6):
+        found = {(r["top"], r["leaf"]): r["budget"] for r in mixing.leaf_budgets(table, ["top", "leaf"], weights, budget).collect()}
+        tops = [[sum(b[i] for k, b in bounds.items() if k[0] == t) for i in (0, 1)] + [weights["top"].get(t, 1.0)] for t in "abcd"]
+        for t, given in zip("abcd", share(tops, min(max(budget, sum(x[0] for x in tops)), sum(x[1] for x in tops)))):
+            want = share([(*bounds[t, l], weights["leaf"].get(l, 1.0)) for l in "xyzuv"], given)
+            assert [found[t, l] for l in "xyzuv"] == pytest.approx(want, abs=1e-3)
+
+
+def test_mixture_reaches_its_targets_and_keeps_every_document(spark):
+    rows = [(i, "word " * 20, "en" if i % 10 < 6 else ("de", "fr", "es", "de")[i % 10 - 6], f"s{i % 3}", 0) for i in range(3000)]
+    docs = spark.createDataFrame([*rows, (None, "a b", "en", None, 0), (7, "c d", "en", "s1", 0), (7, "c d", "en", "s1", 0)], "doc_id bigint, text string, lang string, source string, n_chars int")
+    mixed = mixing.repeat_rare_sources(spark, docs, "").groupBy("lang").count().collect()
+    shares = {r["lang"]: r["count"] / sum(x["count"] for x in mixed) for r in mixed}
+    assert shares == pytest.approx({"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}, abs=0.01)
+    left_out = mixing.mix_sources(docs, ["lang"], {"lang": {"en": 0}}).collect()
+    assert len(left_out) == 3003 and all((r["copies"] == 0) == (r["lang"] == "en") for r in left_out)
+
+
 def test_mixture_spends_the_budget(docs, by_id):
     rows = mixing.mix_sources(docs, ["lang", "source"], size=2.0).collect()
     spent, corpus = sum(r["copies"] * r["n_tokens"] for r in rows), sum(r["n_tokens"] for r in rows)
@@ -281,6 +316,12 @@ def test_vector_search_is_exact(spark):
     assert set(map(tuple, found)) == want
 
 
+def test_queries_that_share_an_id_get_a_list_each(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [2.0, 0.0]), (2, [0.0, 2.0])]
+    found = vector_search.nearest_by_inner_product(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=1, scale=1)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2), (0, 1, 2, 2)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (near_duplicates.near_duplicate_groups, repeated_substrings.remove_repeated_substrings, chunks.remove_repeated_chunks, fingerprints.compare_with_edited,
