@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tabwise.operators import neighbors
 from tabwise.operators.neighbors import knn_join
 
 
@@ -46,3 +47,21 @@ def test_approximate_knn_is_mostly_right(spark):
     hits = sum(1 for r in got if r["neighbour"] in {n for _, n in expect[r["id"]]})
     assert all(r["neighbour"] != r["id"] for r in got)
     assert hits / len(got) >= 0.9
+
+
+def test_points_travel_only_to_cells_that_may_need_them(spark, monkeypatch):
+    """What is compared grows with the points, not with their square, and stays whole: copies and text ids included."""
+    moved, deal = [], neighbors._dealt
+
+    def counted(*args):
+        dealt = deal(*args)
+        moved.append(dealt.count())
+        return dealt
+
+    monkeypatch.setattr(neighbors, "_dealt", counted)
+    rng = np.random.default_rng(3)
+    pts = [(f"p{i}", [float(v) for v in rng.normal(size=2) + 100 * (i % 12)]) for i in range(1200)] + [(f"c{i}", [0.5, 0.5]) for i in range(300)]
+    df = spark.createDataFrame(pts, "id string, features array<double>")
+    got = {(r["id"], r["rank"]): r["neighbour"] for r in knn_join(df, df, 3, cell_size=100, chunk=100).collect()}
+    assert got == {(i, rank + 1): n for i, found in brute(pts, 3, "euclidean").items() for rank, (_, n) in enumerate(found)}
+    assert sum(moved) < 5 * len(pts)
