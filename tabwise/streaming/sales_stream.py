@@ -61,9 +61,11 @@ def totals_view(spark: SparkSession, totals_path: str) -> DataFrame:
     return read_merged(spark, totals_path, TOTALS).drop(PART)
 
 
-def _sales_stream(spark: SparkSession, sales_path: str, max_files: int) -> DataFrame:
+def _sales_stream(spark: SparkSession, sales_path: str, max_files: int | None) -> DataFrame:
     """Sales rows as a file stream: a folder of Parquet files, or one file (new files join later batches)."""
-    reader = spark.readStream.schema(WEEKLY_SALES).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(WEEKLY_SALES)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if os.path.isfile(sales_path):
         # A single file is matched through a one-file glob, which the file source accepts.
         sales_path = sales_path[:-1] + "[" + sales_path[-1] + "]"
@@ -71,10 +73,12 @@ def _sales_stream(spark: SparkSession, sales_path: str, max_files: int) -> DataF
 
 
 def run_sales_upsert(spark: SparkSession, sales_path: str, stores: DataFrame | None, out_dir: str,
-                     with_totals: bool = False, max_files: int = 1) -> dict[str, str]:
+                     with_totals: bool = False, max_files: int | None = None) -> dict[str, str]:
     """Run the upsert stream until the input is drained; return the table locations.
 
-    A later run with the same ``out_dir`` goes on where this one stopped.
+    A later run with the same ``out_dir`` goes on where this one stopped.  All new files make one
+    micro-batch, so a run rewrites each month once however many files hold rows of it; ``max_files``
+    cuts the run into smaller batches, each of which rewrites its months.
     """
     paths = {
         "sales": os.path.join(out_dir, "current_sales"),

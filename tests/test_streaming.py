@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from tabwise.plans import retail, retail_stream
-from tabwise.sources.tables import read_table
+from tabwise.sources.tables import WEEKLY_SALES, read_table
+from tabwise.streaming.sales_stream import run_sales_upsert, totals_view
 
 
 def test_stream_upsert_equals_batch(spark, odd_dir):
@@ -17,8 +20,6 @@ def test_stream_upsert_equals_batch(spark, odd_dir):
 
 
 def test_store_week_totals_equal_batch(spark, odd_dir):
-    from pyspark.sql import functions as F
-
     totals = retail_stream.store_week_sales_stream(spark, odd_dir)
     cur = retail.current_sales(read_table(spark, odd_dir, "weekly_sales"))
     expect = (cur.groupBy("store", "week")
@@ -27,3 +28,15 @@ def test_store_week_totals_equal_batch(spark, odd_dir):
     exp = {(r["store"], r["week"]): (round(r["total_sales"], 6), r["n_depts"]) for r in expect.collect()}
     assert got == exp
     assert os.path.isdir(odd_dir)
+
+
+def test_files_of_one_run_are_merged_together(spark, tmp_path):
+    """However many files are new, each month is rewritten once."""
+    rows = [(1, d, f"2012-0{m}-03", 10.0 * d + m, False, f"2012-1{d}-01 00:00:00") for m in (1, 2) for d in (0, 1, 2)]
+    sales = spark.createDataFrame(rows, "store long, dept int, date string, weekly_sales double, is_holiday boolean, loaded_at string")
+    sales = sales.select(*(F.col(f.name).cast(f.dataType) for f in WEEKLY_SALES.fields))
+    sales.repartition(6).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "sales"))
+    paths = run_sales_upsert(spark, str(tmp_path / "sales"), None, str(tmp_path / "out"), with_totals=True)
+    assert totals_view(spark, paths["totals"]).agg(F.sum("n_depts")).first()[0] == 6
+    assert len(os.listdir(tmp_path / "sales")) > 2
+    assert len([name for name in os.listdir(paths["quarantine"]) if name.startswith("epoch=")]) == 1
