@@ -195,9 +195,11 @@ def campaign_knn_scores(spark: SparkSession, base: str, k: int = 5) -> DataFrame
 def campaign_pca_variance(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
     """Share of variance of each of the first k principal components of the standardised features."""
     table = campaign_feature_table(spark, base)
-    complete = table.filter(F.greatest(*[F.col(c).isNull().cast("int") for c in NUMERIC_COLUMNS]) == 0)
+    # Fitting reads the rows several times: parse and de-duplicate the contacts once.
+    complete = table.filter(F.greatest(*[F.col(c).isNull().cast("int") for c in NUMERIC_COLUMNS]) == 0).select(*FEATURE_COLUMNS).persist()
     scaler = scaling.fit_standardizer(complete, FEATURE_COLUMNS)
     proj = scaling.fit_projection(scaler.to_array(complete), k)
+    complete.unpersist()
     rows, cum = [], 0.0
     for i, v in enumerate(proj.explained):
         cum += v

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabwise.plans import retail, retail_stream
 from tabwise.sources.tables import WEEKLY_SALES, read_table
-from tabwise.streaming.sales_stream import run_sales_upsert, totals_view
+from tabwise.streaming.sales_stream import current_view, run_sales_upsert, totals_view
 
 
 def test_stream_upsert_equals_batch(spark, odd_dir):
@@ -40,3 +40,14 @@ def test_files_of_one_run_are_merged_together(spark, tmp_path):
     assert totals_view(spark, paths["totals"]).agg(F.sum("n_depts")).first()[0] == 6
     assert len(os.listdir(tmp_path / "sales")) > 2
     assert len([name for name in os.listdir(paths["quarantine"]) if name.startswith("epoch=")]) == 1
+
+
+def test_latest_correction_wins_among_files_of_one_run(spark, tmp_path):
+    """Corrections in several files leave one row; unknown stores are set aside in the same single batch."""
+    rows = [(store, 1, "2012-01-06", float(day), False, f"2012-02-1{day} 00:00:00") for store in (1, 9) for day in (3, 1, 2)]
+    sales = spark.createDataFrame(rows, "store long, dept int, date string, weekly_sales double, is_holiday boolean, loaded_at string")
+    sales = sales.select(*(F.col(f.name).cast(f.dataType) for f in WEEKLY_SALES.fields))
+    sales.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "sales"))
+    paths = run_sales_upsert(spark, str(tmp_path / "sales"), spark.createDataFrame([(1,)], "store long"), str(tmp_path / "out"))
+    assert [(r["store"], r["weekly_sales"]) for r in current_view(spark, paths["sales"]).collect()] == [(1, 3.0)]
+    assert spark.read.parquet(paths["quarantine"]).groupBy("epoch").count().collect() == [(0, 3)]
