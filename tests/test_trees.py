@@ -84,3 +84,19 @@ def test_no_training_rows_and_no_rows(spark):
     table = spark.createDataFrame([(0, 1, False, 1.0, [1.0], 1.0)], SCHEMA)
     assert [r.score for r in held_out_scores(table, ENSEMBLES[:1]).collect()] == [0.5]
     assert held_out_scores(table.limit(0), ENSEMBLES).count() == 0
+
+
+def test_histograms_of_many_rows_take_little_memory():
+    """Sums over 200,000 rows of 40 features need no further copy of the table, and equal those of each feature alone."""
+    import tracemalloc
+
+    rng = np.random.default_rng(2)
+    codes = (rng.integers(0, 4, (200_000, 40)) + 4 * np.arange(40)).astype(np.int32)
+    node, stats = rng.integers(0, 2, len(codes)), rng.random((3, len(codes)))
+    tracemalloc.start()
+    sums = histograms(codes, node, (0, 2), 160, stats)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < codes.nbytes
+    for f in (0, 39):
+        assert (sums[1, 1, 4 * f:4 * f + 4] == np.bincount(codes[:, f][node == 1] - 4 * f, stats[1][node == 1], 4)).all()
