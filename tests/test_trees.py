@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tabwise.models.ensembles import feature_importances, held_out_scores
-from tabwise.models.trees import NO_LIMIT, Bins, Ensemble, best_splits, best_splits_of_small_nodes, fit_in_memory, histograms
+from tabwise.models.trees import NO_LIMIT, Bins, Ensemble, best_splits, best_splits_of_small_nodes, families, fit_family, fit_in_memory, histograms
 
 SCHEMA = "set int, id bigint, train boolean, label double, features array<double>, weight double"
 ENSEMBLES = [Ensemble(4, 3, min_leaf=2), Ensemble(5, 2, 0.3, worth="second", penalty=1.0, min_curvature=1.0),
@@ -100,3 +100,18 @@ def test_histograms_of_many_rows_take_little_memory():
     assert peak < codes.nbytes
     for f in (0, 39):
         assert (sums[1, 1, 4 * f:4 * f + 4] == np.bincount(codes[:, f][node == 1] - 4 * f, stats[1][node == 1], 4)).all()
+
+
+def test_a_grid_is_read_off_few_fits():
+    """Forests of several depths and boosted trees of several numbers come from one fit each, with the scores that single fits give."""
+    features, label, bins = example()
+    codes, rows = bins.codes(features), np.arange(300)
+    grid = [Ensemble(6, d, worth="second", bagged=True, features_per_split=0) for d in (1, 2, 4)] + [Ensemble(n, 3, r) for n in (2, 5) for r in (0.1, 0.3)]
+    shared = families(grid)
+    assert shared == [[0, 1, 2], [3, 5], [4, 6]]
+    held_out = rows % 4 == 0
+    for family in shared:
+        scores, _ = fit_family([grid[k] for k in family], bins, codes, label, ~held_out, np.ones(300), rows)
+        for k, score in zip(family, scores):
+            alone, _ = fit_in_memory(grid[k], bins, codes, label, ~held_out, np.ones(300), rows)
+            assert score[held_out] == pytest.approx(alone[held_out]) and len(set(score[held_out])) > 1
