@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwise.llm.tables import in_batches, read_documents, saved
-from tabwise.llm.words import find_words, span_hashes, text_blocks
+from tabwise.llm.words import TextBlock, find_words, span_hashes, text_blocks
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 MIN_QUOTA = 64
 """Sources whose share of a window would be smaller are served from one queue, so there are never more than 65 queues."""
 CACHED_WORDS = 1_000_000
+ENCODED_BYTES = 1 << 20
+"""Texts are encoded in blocks of about so many bytes; a worker needs some 40 times as much memory for a block."""
 _PLAIN = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 """Letters, then signs other than an apostrophe."""
 _BREAKS = np.isin(np.arange(256), [10, 32])
@@ -53,7 +55,7 @@ class WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[int, int] = {}
+        self.known, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.ids, self.starts = np.zeros(0, self.dtype), np.zeros(1, np.int64)
 
     def _learn(self, words: dict[int, str]) -> None:
@@ -73,7 +75,10 @@ class WordIds:
         for h in others:
             ids.append(np.array(self.tokenizer.encode(words[h], add_special_tokens=False).ids, self.dtype))
             lengths.append(np.array([len(ids[-1])]))
-        self.numbers |= zip([*plain, *others], range(len(self.numbers), len(self.numbers) + len(words)))
+        added = np.array([*plain, *others], np.uint64)
+        order = np.argsort(added)
+        at = np.searchsorted(self.known, added[order])
+        self.known, self.numbers = np.insert(self.known, at, added[order]), np.insert(self.numbers, at, len(self.numbers) + order)
         self.ids = np.concatenate((self.ids, *ids))
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(np.concatenate(lengths))))
 
@@ -84,10 +89,10 @@ class WordIds:
         if len(self.numbers) > CACHED_WORDS:
             self._forget()
         raw = data.tobytes()
-        new = {h: raw[a:b].decode() for h, a, b in zip(hashes.tolist(), words.starts[first].tolist(), words.ends[first].tolist()) if h not in self.numbers}
-        if new:
-            self._learn(new)
-        number = np.array([self.numbers[h] for h in hashes.tolist()], np.int64)[which] if len(hashes) else which
+        new = np.flatnonzero(np.searchsorted(self.known, hashes) == np.searchsorted(self.known, hashes, "right"))
+        if len(new):
+            self._learn({h: raw[a:b].decode() for h, a, b in zip(hashes[new].tolist(), words.starts[first[new]].tolist(), words.ends[first[new]].tolist())})
+        number = self.numbers[np.searchsorted(self.known, hashes)][which] if len(hashes) else which
         start, count = self.starts[number], self.starts[number + 1] - self.starts[number]
         # Word by word, the ids follow one another, with one place left after each text.
         ends = np.concatenate(([0], np.cumsum(count)))
@@ -97,6 +102,11 @@ class WordIds:
         out[np.repeat(ends[:-1] + text, count) + _ramp(count)] = self.ids[np.repeat(start, count) + _ramp(count)]
         return out, counts
 
+    def encode_column(self, texts: pa.Array) -> Iterator[tuple[TextBlock, np.ndarray, np.ndarray]]:
+        """``encode`` for a column of texts, block by block."""
+        for block in text_blocks(texts, ENCODED_BYTES):
+            yield block, *self.encode(block.data, block.offsets)
+
 
 def _ramp(counts: np.ndarray) -> np.ndarray:
     """0, 1, ... up to each count in turn."""
@@ -172,9 +182,8 @@ def _tokenize(path: str):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, task, seen = _word_ids(path), TaskContext.get().partitionId(), {}
         for batch in batches:
-            for block in text_blocks(batch.column("text")):
+            for block, ids, counts in words.encode_column(batch.column("text")):
                 part = batch.slice(block.first, block.last - block.first)
-                ids, counts = words.encode(block.data, block.offsets)
                 before = []
                 for source, n in zip(part.column("source").to_pylist(), counts.tolist()):
                     before.append(seen.get(source, 0))

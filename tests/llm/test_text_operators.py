@@ -330,3 +330,18 @@ def test_empty_tables(spark):
         assert operator(none).count() == 0
     assert pages.main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     assert vector_search.nearest_by_inner_product(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).count() == 0
+
+
+def test_encoding_many_texts_takes_little_memory():
+    """The texts are strings of random letters, made up for this test."""
+    import tracemalloc
+
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 8))) for _ in range(3000)]
+    texts = pa.array([" ".join(rng.choices(vocabulary, k=400)) for _ in range(2500)])
+    encoder = packing.WordIds(TOKENIZER)
+    tracemalloc.start()
+    counts = np.concatenate([n for _, _, n in encoder.encode_column(texts)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(counts) == 2500 and counts.min() > 400 and peak < 80 << 20
