@@ -186,6 +186,14 @@ def test_text_scores(docs, by_id):
         assert found[i]["base_score"] == pytest.approx(base) and found[i]["score"] < 0
 
 
+def test_text_scores_learn_from_every_training_text(spark):
+    """Each text goes round the same circle of words, which a single text is too short to teach."""
+    circle = [a + b for a in "bcdfghklmn" for b in ("aro", "eti", "ilu", "osa")]
+    rows = [(i, " ".join((circle * 17)[i % 40:i % 40 + 600])) for i in range(300)]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 10, 1).where("doc_id < 10").collect()
+    assert len(found) == 10 and all(r["score"] > 0.75 * r["base_score"] for r in found)
+
+
 def test_attention_gradient():
     rng, model = np.random.default_rng(0), language_model.fit_model(["a b c"], epochs=0)
     w = {k: v.astype(np.float64) for k, v in model.weights.items()}
