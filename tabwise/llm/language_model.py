@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwise.functions.memory import reuse_memory
 from tabwise.llm.tables import in_batches, read_documents, runs, saved
 from tabwise.llm.words import Words, find_words, span_hashes, text_blocks
 
@@ -110,11 +111,6 @@ def _summed(at: np.ndarray, rows: np.ndarray, like: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _reuse_memory() -> None:
-    """Free one large block: from then on the C library keeps freed blocks up to that size, instead of asking the system for each array anew."""
-    np.empty(30 << 20, np.uint8)
-
-
 def gradient(w: dict[str, np.ndarray], tokens: np.ndarray, real: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Slope of the mean log-probability of ``targets`` (-1: not scored)."""
     d_logits, x, q, k, v, attention, hidden = _logits(w, tokens, real)
@@ -153,7 +149,7 @@ def new_model(endings: np.ndarray) -> Model:
 
 def fit_model(texts: list[str] | pa.Array, epochs: int = 3, batch: int = 64, start: Model | None = None) -> Model:
     """Fit the attention weights by Adam, from those of ``start`` where it is given."""
-    _reuse_memory()
+    reuse_memory()
     rng = np.random.default_rng(0)
     blocks = []
     for block in text_blocks(pa.array(texts, pa.string()) if isinstance(texts, list) else texts):
@@ -181,7 +177,7 @@ def fit_model(texts: list[str] | pa.Array, epochs: int = 3, batch: int = 64, sta
 
 def class_scores(model: Model, ids: np.ndarray, bounds: np.ndarray, windows_at_once: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """Natural log-probability of each word's class, and of each text's end, given the words before."""
-    _reuse_memory()
+    reuse_memory()
     inputs, at, _ = windows(ids, bounds)
     ends = bounds[1:] + np.arange(len(bounds) - 1)
     following = np.full(len(inputs), END_CLASS)

@@ -65,3 +65,13 @@ def test_points_travel_only_to_cells_that_may_need_them(spark, monkeypatch):
     got = {(r["id"], r["rank"]): r["neighbour"] for r in knn_join(df, df, 3, cell_size=100, chunk=100).collect()}
     assert got == {(i, rank + 1): n for i, found in brute(pts, 3, "euclidean").items() for rank, (_, n) in enumerate(found)}
     assert sum(moved) < 5 * len(pts)
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_a_known_limit_gives_the_same_neighbours(metric):
+    rng = np.random.default_rng(3)
+    x, ids = rng.normal(size=(400, 5)).round(1), np.arange(400)
+    rows, found, distance = neighbors._top_k_rows(ids, ids, x, x, 4, True, metric, np.full(400, np.inf))
+    limit = distance.reshape(-1, 4)[:, -1] + rng.random(400) * (ids % 2)
+    for a, b in zip((rows, found, distance), neighbors._top_k_rows(ids, ids, x, x, 4, True, metric, limit)):
+        assert (a == b).all()
