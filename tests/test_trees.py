@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tabwise.models import ensembles
 from tabwise.models.ensembles import feature_importances, held_out_scores
 from tabwise.models.trees import NO_LIMIT, Bins, Ensemble, best_splits, best_splits_of_small_nodes, families, fit_family, fit_in_memory, histograms
 
@@ -80,6 +81,23 @@ def test_spread_rows_give_the_trees_of_gathered_rows(spark):
     assert near == pytest.approx(far) and sum(near) == pytest.approx(1) and near[0] == max(near)
 
 
+def test_a_large_forest_is_divided_among_tasks(spark, monkeypatch):
+    """Shares of a forest's trees add up to the whole forest, also where ids repeat."""
+    features, label, _ = example()
+    rows = [(s, i // 2, i % 6 > 1 + s, float(label[i]), features[i].tolist(), 1.0) for s in range(2) for i in range(300)]
+    table = spark.createDataFrame(rows, SCHEMA).repartition(3).checkpoint()
+    results = []
+    for limit in (10**9, 700):
+        monkeypatch.setattr(ensembles, "ROWS_TIMES_TREES", limit)
+        scored = held_out_scores(table, ENSEMBLES)
+        results.append((sorted((r.set, r.candidate, r.id, r.label, round(r.score, 9)) for r in scored.collect()),
+                        feature_importances(table.where("set = 0"), ENSEMBLES[3])))
+    (whole, near), (divided, far) = results
+    assert len(whole) == (100 + 150) * len(ENSEMBLES) and divided == whole and far == pytest.approx(near)
+    bins = {0: Bins([np.array([0.0])])}
+    assert [fit.shares for fit in ensembles._fits(ENSEMBLES[2:], bins, {0: 300})] == [2, 2, 2, 2]
+
+
 def test_no_training_rows_and_no_rows(spark):
     table = spark.createDataFrame([(0, 1, False, 1.0, [1.0], 1.0)], SCHEMA)
     assert [r.score for r in held_out_scores(table, ENSEMBLES[:1]).collect()] == [0.5]
